@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import as_column
-from reelstats.functions.text import QUOTE_AWARE_PIPE, split_quoted
+from reelstats.functions.text import QUOTE_AWARE_PIPE, WHITESPACE_CLASS, split_quoted
 
 # The genres value a catalog row carries when it lists no genre at all.
 NO_GENRES_MARKER = "(no genres listed)"
@@ -15,7 +15,7 @@ NO_GENRES_MARKER = "(no genres listed)"
 RELEASE_YEAR_PATTERN = r"\(([0-9]{4})\)$"
 
 # White space trimmed before looking for the release year.
-_WHITESPACE = r"^\s+|\s+$"
+_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def genre_tokens(genres: Column | str) -> Column:

@@ -18,6 +18,10 @@ from reelstats.functions.columns import as_column
 QUOTE_AWARE_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 QUOTE_AWARE_PIPE = r'\|(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
+# White space as Unicode defines it, plus the ASCII information separators
+# U+001C..U+001F that Python's str.isspace also counts as space.
+WHITESPACE_CLASS = r"[\p{IsWhite_Space}\x1C-\x1F]"
+
 # Characters removed by a Java-style trim: every code point up to U+0020.
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 

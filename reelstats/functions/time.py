@@ -47,7 +47,7 @@ def wall_clock(ts: Column | str, tz: str = "UTC") -> Column:
     """Local wall-clock time of an epoch second in ``tz`` as TIMESTAMP_NTZ."""
     c = as_column(ts)
     utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    ntz = F.timestampadd("SECOND", c, utc)
+    ntz = F.timestamp_add("SECOND", c, utc)
     if tz.upper() == "UTC":
         return F.when(in_calendar_range(c), ntz)
     return F.when(
