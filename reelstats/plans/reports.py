@@ -50,15 +50,21 @@ def rank_genres(genre_rows: DataFrame) -> DataFrame:
     )
 
 
+def top_n_rows(act: DataFrame, n: int = DEFAULT_N, ties: str = CUT) -> DataFrame:
+    """The top ``n`` (movie_id, year, tot) rows of each year of an activity
+    table; with ``ties="cut"`` equal counts go to the lower movie id."""
+    return top_n(
+        act, n, ["year"], [F.desc("tot")], ties=ties, tie_breakers=[F.asc("movie_id")]
+    ).drop("rank")
+
+
 def top_activity(
     stats: DataFrame, tags_by_year: DataFrame, n: int = DEFAULT_N, ties: str = KEEP
 ) -> DataFrame:
     """The top ``n`` (movie_id, year, tot) rows of each year, cut before any
     title lookup so that an id missing from the catalog keeps its place."""
     act = activity(stats, tags_by_year).select("movie_id", "year", "tot")
-    return top_n(
-        act, n, ["year"], [F.desc("tot")], ties=ties, tie_breakers=[F.asc("movie_id")]
-    ).drop("rank")
+    return top_n_rows(act, n, ties)
 
 
 def titled_entries(top: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -118,5 +124,6 @@ __all__ = [
     "ranked_entries",
     "titled_entries",
     "top_activity",
+    "top_n_rows",
     "top_movies_per_year",
 ]

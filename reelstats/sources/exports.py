@@ -23,7 +23,7 @@ from reelstats.functions.text import (
     parse_long,
     strip_outer_quotes,
 )
-from reelstats.functions.time import utc_year
+from reelstats.functions.time import event_year
 
 MOVIES = "movies"
 RATINGS = "ratings"
@@ -43,7 +43,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return lines.select("file", "line_no", csv_fields("value").alias("fields"))
 
 
-def _movie_columns(fields: Column) -> dict[str, Column]:
+def _movie_columns(fields: Column, tz: str) -> dict[str, Column]:
     movie_id = parse_long(field(fields, 0))
     return {
         "movie_id": movie_id,
@@ -53,11 +53,11 @@ def _movie_columns(fields: Column) -> dict[str, Column]:
     }
 
 
-def _rating_columns(fields: Column) -> dict[str, Column]:
+def _rating_columns(fields: Column, tz: str) -> dict[str, Column]:
     movie_id = parse_long(field(fields, 1))
     rating = parse_double(field(fields, 2))
     ts = parse_long(field(fields, 3))
-    year = utc_year(ts)
+    year = event_year(ts, tz)
     return {
         "user_id": parse_long(field(fields, 0)),
         "movie_id": movie_id,
@@ -71,10 +71,10 @@ def _rating_columns(fields: Column) -> dict[str, Column]:
     }
 
 
-def _tag_columns(fields: Column) -> dict[str, Column]:
+def _tag_columns(fields: Column, tz: str) -> dict[str, Column]:
     movie_id = parse_long(field(fields, 1))
     ts = parse_long(field(fields, 3))
-    year = utc_year(ts)
+    year = event_year(ts, tz)
     return {
         "user_id": parse_long(field(fields, 0)),
         "movie_id": movie_id,
@@ -87,15 +87,16 @@ def _tag_columns(fields: Column) -> dict[str, Column]:
 _PARSERS = {MOVIES: _movie_columns, RATINGS: _rating_columns, TAGS: _tag_columns}
 
 
-def parse_lines(lines: DataFrame, source: str) -> DataFrame:
+def parse_lines(lines: DataFrame, source: str, tz: str = "UTC") -> DataFrame:
     """Every line with its parsed columns and a ``_parsed`` flag.
 
     ``source`` is ``"movies"``, ``"ratings"`` or ``"tags"``. The value is kept
-    so dropped lines can be quarantined unchanged.
+    so dropped lines can be quarantined unchanged. Event years are calendar
+    years in ``tz``; times outside UTC years 1 to 9999 do not parse.
     """
     fields = csv_fields("value")
     parsed = lines.select("file", "line_no", "value", fields.alias("_fields"))
-    cols = _PARSERS[source](F.col("_fields"))
+    cols = _PARSERS[source](F.col("_fields"), tz)
     return parsed.select(
         "file",
         "line_no",
@@ -119,19 +120,19 @@ def ingest_movies(lines: DataFrame) -> DataFrame:
     return _project(parse_lines(lines, MOVIES), MOVIES)
 
 
-def ingest_ratings(lines: DataFrame) -> DataFrame:
+def ingest_ratings(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     """Rating export lines as typed events with their UTC year.
 
     Columns: file, line_no, movie_id, year, rating. Ratings are not range
     checked; NaN parses.
     """
-    return _project(parse_lines(lines, RATINGS), RATINGS)
+    return _project(parse_lines(lines, RATINGS, tz), RATINGS)
 
 
-def ingest_tags(lines: DataFrame) -> DataFrame:
+def ingest_tags(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     """Tag export lines as events with their UTC year: file, line_no,
     movie_id, year. The tag text is neither kept nor checked."""
-    return _project(parse_lines(lines, TAGS), TAGS)
+    return _project(parse_lines(lines, TAGS, tz), TAGS)
 
 
 def rejected_lines(lines: DataFrame, source: str) -> DataFrame:
@@ -183,13 +184,13 @@ def ingest_file_summary(
     )
 
 
-def rating_events(lines: DataFrame, require_user: bool = False) -> DataFrame:
+def rating_events(lines: DataFrame, require_user: bool = False, tz: str = "UTC") -> DataFrame:
     """Parsed rating lines with user, movie, rating and epoch time.
 
     With ``require_user`` the user field must also be an integer, as the
     rating store needs it as a key.
     """
-    parsed = parse_lines(lines, RATINGS).where(F.col(_OK))
+    parsed = parse_lines(lines, RATINGS, tz).where(F.col(_OK))
     if require_user:
         parsed = parsed.where(F.col("user_id").isNotNull())
     return parsed.select("file", "line_no", "user_id", "movie_id", "rating", "ts", "year")
