@@ -43,48 +43,53 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return lines.select("file", "line_no", csv_fields("value").alias("fields"))
 
 
-def _movie_columns(fields: Column, tz: str) -> dict[str, Column]:
-    movie_id = parse_long(field(fields, 0))
-    return {
-        "movie_id": movie_id,
-        "title": strip_outer_quotes(field(fields, 1)),
-        "genres": field(fields, 2),
-        _OK: (F.size(fields) >= 3) & movie_id.isNotNull(),
-    }
-
-
-def _rating_columns(fields: Column, tz: str) -> dict[str, Column]:
-    movie_id = parse_long(field(fields, 1))
-    rating = parse_double(field(fields, 2))
-    ts = parse_long(field(fields, 3))
-    year = event_year(ts, tz)
-    return {
-        "user_id": parse_long(field(fields, 0)),
-        "movie_id": movie_id,
-        "year": year,
-        "rating": rating,
-        "ts": ts,
-        _OK: (F.size(fields) >= 4)
-        & movie_id.isNotNull()
-        & rating.isNotNull()
-        & year.isNotNull(),
-    }
-
-
-def _tag_columns(fields: Column, tz: str) -> dict[str, Column]:
-    movie_id = parse_long(field(fields, 1))
-    ts = parse_long(field(fields, 3))
-    year = event_year(ts, tz)
-    return {
-        "user_id": parse_long(field(fields, 0)),
-        "movie_id": movie_id,
-        "year": year,
-        "ts": ts,
-        _OK: (F.size(fields) >= 4) & movie_id.isNotNull() & year.isNotNull(),
-    }
-
-
-_PARSERS = {MOVIES: _movie_columns, RATINGS: _rating_columns, TAGS: _tag_columns}
+def _spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster when the input arrives as fewer splits
+    than there are cores (e.g. one large row group); a large input already
+    has enough splits and is left as it is."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def _typed(parsed: DataFrame, source: str, tz: str) -> DataFrame:
+    """Add the typed columns and the ``_parsed`` flag.
+
+    The work is laid out in layers (fields, trimmed texts, typed values,
+    flag) so that each expression is computed once per line: Spark keeps a
+    layer separate when a costly column of it is used more than once.
+    """
+    f = F.col("_fields")
+    keep = ["file", "line_no", "value"]
+    if source == MOVIES:
+        texts = parsed.select(
+            *keep, F.size(f).alias("_n"), field(f, 0).alias("_id"),
+            field(f, 1).alias("_title"), field(f, 2).alias("genres"),
+        )
+        typed = texts.select(
+            *keep, "_n", parse_long("_id").alias("movie_id"),
+            strip_outer_quotes("_title").alias("title"), "genres",
+        )
+        return typed.select(
+            *keep, "movie_id", "title", "genres",
+            ((F.col("_n") >= 3) & F.col("movie_id").isNotNull()).alias(_OK),
+        )
+    texts = parsed.select(
+        *keep, F.size(f).alias("_n"), field(f, 0).alias("_user"), field(f, 1).alias("_movie"),
+        field(f, 2).alias("_rating"), field(f, 3).alias("_ts"),
+    )
+    typed = texts.select(
+        *keep, "_n", parse_long("_user").alias("user_id"), parse_long("_movie").alias("movie_id"),
+        parse_double("_rating").alias("rating"), parse_long("_ts").alias("ts"),
+    )
+    dated = typed.withColumn("year", event_year("ts", tz))
+    ok = (F.col("_n") >= 4) & F.col("movie_id").isNotNull() & F.col("year").isNotNull()
+    if source == RATINGS:
+        ok = ok & F.col("rating").isNotNull()
+    else:
+        dated = dated.drop("rating")
+    return dated.withColumn(_OK, ok).drop("_n")
 
 
 def parse_lines(lines: DataFrame, source: str, tz: str = "UTC") -> DataFrame:
@@ -94,20 +99,28 @@ def parse_lines(lines: DataFrame, source: str, tz: str = "UTC") -> DataFrame:
     so dropped lines can be quarantined unchanged. Event years are calendar
     years in ``tz``; times outside UTC years 1 to 9999 do not parse.
     """
-    fields = csv_fields("value")
-    parsed = lines.select("file", "line_no", "value", fields.alias("_fields"))
-    cols = _PARSERS[source](F.col("_fields"), tz)
-    return parsed.select(
-        "file",
-        "line_no",
-        "value",
-        *[c.alias(name) for name, c in cols.items()],
+    if source not in (MOVIES, RATINGS, TAGS):
+        raise ValueError(f"unknown export {source!r}")
+    parsed = _spread(lines).select(
+        "file", "line_no", "value", csv_fields("value").alias("_fields")
     )
+    return _typed(parsed, source, tz)
+
+
+def _where_flag(parsed: DataFrame, keep: bool, names: list[str]) -> DataFrame:
+    """Rows whose ``_parsed`` flag equals ``keep``, as the columns ``names``.
+
+    A generator, not a filter: a filter would be pushed below the parse and
+    re-evaluate the whole parse inside its condition for every reference.
+    """
+    flag = F.col(_OK) if keep else ~F.col(_OK)
+    rows = F.when(flag, F.array(F.struct(*names))).otherwise(F.array())
+    return parsed.select(F.inline(rows))
 
 
 def _project(parsed: DataFrame, source: str) -> DataFrame:
     names = [c.split()[0] for c in INGEST_SCHEMAS[source].split(",")]
-    return parsed.where(F.col(_OK)).select(*names)
+    return _where_flag(parsed, True, names)
 
 
 def ingest_movies(lines: DataFrame) -> DataFrame:
@@ -137,11 +150,8 @@ def ingest_tags(lines: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def rejected_lines(lines: DataFrame, source: str) -> DataFrame:
     """Lines the ingest job for ``source`` drops: source, file, line_no, value."""
-    return (
-        parse_lines(lines, source)
-        .where(~F.col(_OK))
-        .select(F.lit(source).alias("source"), "file", "line_no", "value")
-    )
+    dropped = _where_flag(parse_lines(lines, source), False, ["file", "line_no", "value"])
+    return dropped.select(F.lit(source).alias("source"), "file", "line_no", "value")
 
 
 def quarantine_lines(
@@ -190,7 +200,8 @@ def rating_events(lines: DataFrame, require_user: bool = False, tz: str = "UTC")
     With ``require_user`` the user field must also be an integer, as the
     rating store needs it as a key.
     """
-    parsed = parse_lines(lines, RATINGS, tz).where(F.col(_OK))
+    names = ["file", "line_no", "user_id", "movie_id", "rating", "ts", "year"]
+    parsed = _where_flag(parse_lines(lines, RATINGS, tz), True, names)
     if require_user:
         parsed = parsed.where(F.col("user_id").isNotNull())
-    return parsed.select("file", "line_no", "user_id", "movie_id", "rating", "ts", "year")
+    return parsed
