@@ -12,6 +12,7 @@ from reelstats.plans import (
     catalog_stats,
     core,
     ingest,
+    models,
     quality,
     reference_sql,
     reference_sql_names,
@@ -62,6 +63,7 @@ JOBS = {
     "top_tags_per_movie": tag_stats.top_tags_per_movie,
     "tag_trends_by_year": tag_stats.tag_trends_by_year,
     "tag_genre_association": tag_stats.tag_genre_association,
+    "baseline_rating_biases": models.baseline_rating_biases,
 }
 
 
