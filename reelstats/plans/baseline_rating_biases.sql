@@ -1,12 +1,14 @@
 -- Global mean, damped movie biases and damped user biases of current ratings.
-WITH cur AS (
+WITH latest AS MATERIALIZED (
   SELECT user_id, movie_id, rating FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC) AS rn
     FROM movie_ratings
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
       AND ts BETWEEN -62135596800 AND 253402300799)
-  WHERE rn = 1 AND NOT isnan(rating)
-), mu AS (SELECT avg(rating) AS mu FROM cur),
+  WHERE rn = 1
+), valued AS (
+  SELECT user_id, movie_id, CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating FROM latest
+), cur AS (SELECT * FROM valued WHERE rating IS NOT NULL), mu AS (SELECT avg(rating) AS mu FROM cur),
 bm AS (SELECT movie_id, sum(rating - mu) / (25 + count(*)) AS b FROM cur, mu GROUP BY movie_id),
 bu AS (
   SELECT user_id, sum(rating - mu - bm.b) / (10 + count(*)) AS b

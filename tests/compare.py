@@ -25,7 +25,9 @@ def duckdb_rows(sql: str, store: str) -> tuple[list[str], list[tuple]]:
     for name in TABLES:
         path = os.path.join(store, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            # Tables, not views: DuckDB can mis-evaluate NaN filters that it
+            # pushes into a Parquet scan.
+            con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
