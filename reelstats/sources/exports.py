@@ -47,6 +47,8 @@ def _spread(lines: DataFrame) -> DataFrame:
     """Spread lines over the cluster when the input arrives as fewer splits
     than there are cores (e.g. one large row group); a large input already
     has enough splits and is left as it is."""
+    if lines.isStreaming:
+        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
         return lines.repartition(cores)
