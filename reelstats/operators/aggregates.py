@@ -22,8 +22,9 @@ def rating_stats(counted: DataFrame) -> DataFrame:
 
 
 def average_ratings(stats: DataFrame) -> DataFrame:
-    """All-time average per movie from the yearly stats: the total sum over
-    the total count, not a mean of yearly means.
+    """All-time average per movie from rating totals (per movie and year, or
+    already per movie): the total sum over the total count, not a mean of
+    yearly means.
 
     Columns: movie_id, ratings, avg_rating.
     """

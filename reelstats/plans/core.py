@@ -27,6 +27,19 @@ def load_stats(spark: SparkSession, store: str) -> DataFrame:
     return stats_of(counted_ratings(tables.ratings(spark, store)))
 
 
+def load_movie_totals(spark: SparkSession, store: str) -> DataFrame:
+    """Rating sum and count per movie over all years: movie_id, rating_sum, num.
+
+    Jobs that need only all-time averages aggregate straight to the movie,
+    one shuffle instead of two; the averaging step accepts totals per movie
+    or per movie and year alike.
+    """
+    counted = counted_ratings(tables.ratings(spark, store))
+    return counted.groupBy("movie_id").agg(
+        F.sum("rating").alias("rating_sum"), F.count("*").alias("num")
+    )
+
+
 def load_tag_counts(spark: SparkSession, store: str) -> DataFrame:
     return tag_counts(counted_tags(tables.tags(spark, store)))
 
@@ -48,7 +61,7 @@ def qualified_movies(
     spark: SparkSession, store: str, threshold: float = reports.DEFAULT_THRESHOLD
 ) -> DataFrame:
     """movie_id, avg_rating of movies averaging at least ``threshold``."""
-    return keep_qualified(average_ratings(load_stats(spark, store)), threshold).select(
+    return keep_qualified(average_ratings(load_movie_totals(spark, store)), threshold).select(
         "movie_id", "avg_rating"
     )
 
@@ -78,7 +91,9 @@ def genre_ranking(
     spark: SparkSession, store: str, threshold: float = reports.DEFAULT_THRESHOLD
 ) -> DataFrame:
     """genre, num: the genre ranking at ``threshold``."""
-    return reports.genre_ranking(tables.catalog(spark, store), load_stats(spark, store), threshold)
+    return reports.genre_ranking(
+        tables.catalog(spark, store), load_movie_totals(spark, store), threshold
+    )
 
 
 def top_movies_per_year(
@@ -123,7 +138,7 @@ def threshold_sweep_genre_ranking(spark: SparkSession, store: str) -> DataFrame:
     movie expands to the thresholds it passes without any join against a
     threshold table; the genre tokens are then counted per threshold.
     """
-    averages = average_ratings(load_stats(spark, store)).where(~F.isnan("avg_rating"))
+    averages = average_ratings(load_movie_totals(spark, store)).where(~F.isnan("avg_rating"))
     steps = F.least(F.floor(F.col("avg_rating") * 2), F.lit(len(SWEEP_THRESHOLDS))).cast("int")
     passed = (
         averages.where(steps >= 1)
