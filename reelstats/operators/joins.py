@@ -37,7 +37,8 @@ def lookup(
 
     Unknown ids drop out and duplicate dimension ids give one row each. The
     dimension is broadcast only if it holds at most ``max_broadcast_rows``
-    rows (counted first); beyond that the planner's shuffle join is used.
+    rows (counted first, one small job); beyond that the planner's join is
+    used, with adaptive execution splitting skewed partitions.
     """
     dim = dimension.select(on, *columns)
     if dim.count() <= max_broadcast_rows:
