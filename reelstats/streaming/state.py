@@ -163,9 +163,6 @@ def read_top_movies(spark: SparkSession, output: str) -> DataFrame:
 
 # Catalog upserts ------------------------------------------------------------
 
-_PROVENANCE = ["_file", "_line_no"]
-
-
 def start_catalog_upsert(
     spark: SparkSession,
     catalog: DataFrame,
