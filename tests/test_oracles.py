@@ -16,6 +16,7 @@ from reelstats.plans import (
     quality,
     reference_sql,
     reference_sql_names,
+    steps,
     tag_stats,
 )
 from tests.compare import assert_same_rows
@@ -64,6 +65,25 @@ JOBS = {
     "tag_trends_by_year": tag_stats.tag_trends_by_year,
     "tag_genre_association": tag_stats.tag_genre_association,
     "baseline_rating_biases": models.baseline_rating_biases,
+    "drop_malformed_rows": steps.drop_malformed_rows,
+    "project_columns": steps.project_columns,
+    "filter_listed_genres": steps.filter_listed_genres,
+    "semi_join_qualified": steps.semi_join_qualified,
+    "join_genres": steps.join_genres,
+    "join_titles": steps.join_titles,
+    "broadcast_lookup": steps.broadcast_lookup,
+    "avg_rating": steps.avg_rating,
+    "genre_counts": steps.genre_counts,
+    "activity_counts": steps.activity_counts,
+    "collect_by_year": steps.collect_by_year,
+    "top_n_with_ties": steps.top_n_with_ties,
+    "top_n_exact": steps.top_n_exact,
+    "sort_genres": steps.sort_genres,
+    "sort_years": steps.sort_years,
+    "union_counts": steps.union_counts,
+    "event_year": ingest.event_years,
+    "format_movie_lists": steps.format_movie_lists,
+    "stage_tables": steps.stage_tables,
 }
 
 
