@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from reelstats.functions.time import event_year, in_calendar_range
 from reelstats.operators.events import current_ratings
-from reelstats.sources import exports, tables
+from reelstats.sources import exports, tables, versions, workspace
 
 
 def ingest_movies(spark: SparkSession, store: str) -> DataFrame:
@@ -44,9 +44,27 @@ def split_csv_fields(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def ingest_exports(
+    movie_lines: DataFrame, rating_lines: DataFrame, tag_lines: DataFrame, root: str
+) -> DataFrame:
+    """Write the parsed movies, ratings and tags under ``root`` and, beside
+    them, every dropped line in ``root/quarantine``; returns the quarantine.
+    """
+    spark = movie_lines.sparkSession
+    exports.ingest_movies(movie_lines).write.mode("overwrite").parquet(f"{root}/movies")
+    exports.ingest_ratings(rating_lines).write.mode("overwrite").parquet(f"{root}/ratings")
+    exports.ingest_tags(tag_lines).write.mode("overwrite").parquet(f"{root}/tags")
+    quarantine = exports.quarantine_lines(movie_lines, rating_lines, tag_lines)
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
 def quarantine_malformed_lines(spark: SparkSession, store: str) -> DataFrame:
-    """source, file, line_no, value of every line an ingest job drops."""
-    return exports.quarantine_lines(*_all_lines(spark, store))
+    """source, file, line_no, value of every line an ingest job drops,
+    written as a quarantine table beside the ingested tables in a fresh
+    folder under the shared folder."""
+    root = workspace.new_run_folder(spark, "ingest")
+    return ingest_exports(*_all_lines(spark, store), root)
 
 
 def ingest_file_summary(spark: SparkSession, store: str) -> DataFrame:
@@ -141,9 +159,32 @@ def merge_catalog(catalog: DataFrame, export_lines: DataFrame) -> DataFrame:
     return kept.select("movie_id", "title", "genres").unionByName(exported)
 
 
+def apply_catalog_export(
+    catalog: DataFrame, export_lines: DataFrame, table_root: str, quarantine_root: str
+) -> DataFrame:
+    """Upsert an export into the catalog table kept as versions at
+    ``table_root``: the merged catalog becomes the next version as a whole,
+    and the export lines that do not parse are written to
+    ``quarantine_root/v=<version>``. Returns the new version's rows."""
+    spark = catalog.sparkSession
+    version = versions.write_version(merge_catalog(catalog, export_lines), table_root)
+    exports.rejected_lines(export_lines, exports.MOVIES).write.mode("overwrite").parquet(
+        versions.version_path(quarantine_root, version)
+    )
+    return versions.read_current(spark, table_root)
+
+
 def merge_catalog_export(spark: SparkSession, store: str) -> DataFrame:
-    """movie_id, title, genres of the catalog merged with its newer export."""
-    return merge_catalog(tables.catalog(spark, store), tables.catalog_lines(spark, store))
+    """movie_id, title, genres of the catalog merged with its newer export,
+    written as a new catalog version in a fresh folder under the shared
+    folder."""
+    root = workspace.new_run_folder(spark, "merge_catalog_export")
+    return apply_catalog_export(
+        tables.catalog(spark, store),
+        tables.catalog_lines(spark, store),
+        f"{root}/movie_catalog",
+        f"{root}/quarantine",
+    )
 
 
 def merge_ratings(store_ratings: DataFrame, export_lines: DataFrame) -> DataFrame:
@@ -188,6 +229,28 @@ def merge_ratings(store_ratings: DataFrame, export_lines: DataFrame) -> DataFram
     )
 
 
+def apply_rating_export(
+    ratings: DataFrame, export_lines: DataFrame, table_root: str, quarantine_root: str
+) -> DataFrame:
+    """Upsert a ratings export into the ratings table kept as versions at
+    ``table_root``; unparsable export lines go to ``quarantine_root``.
+    Returns the new version's rows."""
+    spark = ratings.sparkSession
+    version = versions.write_version(merge_ratings(ratings, export_lines), table_root)
+    exports.rejected_lines(export_lines, exports.RATINGS, require_user=True).write.mode(
+        "overwrite"
+    ).parquet(versions.version_path(quarantine_root, version))
+    return versions.read_current(spark, table_root)
+
+
 def merge_rating_export(spark: SparkSession, store: str) -> DataFrame:
-    """user_id, movie_id, rating, ts of the ratings store merged with its export."""
-    return merge_ratings(tables.ratings(spark, store), tables.rating_lines(spark, store))
+    """user_id, movie_id, rating, ts of the ratings store merged with its
+    export, written as a new ratings version in a fresh folder under the
+    shared folder."""
+    root = workspace.new_run_folder(spark, "merge_rating_export")
+    return apply_rating_export(
+        tables.ratings(spark, store),
+        tables.rating_lines(spark, store),
+        f"{root}/movie_ratings",
+        f"{root}/quarantine",
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.catalog import NO_GENRES_MARKER, genre_tokens, release_year
 from reelstats.functions.text import WHITESPACE_CLASS
 from reelstats.functions.time import in_calendar_range
-from reelstats.sources import tables
+from reelstats.sources import tables, workspace
 
 CATALOG_RULES = [
     "null_title",
@@ -78,9 +78,8 @@ def catalog_violations(catalog: DataFrame) -> DataFrame:
     return flagged.select("movie_id", "title", "genres", F.explode("_rules").alias("rule"))
 
 
-def validate_catalog(spark: SparkSession, store: str) -> DataFrame:
+def catalog_rule_counts(catalog: DataFrame) -> DataFrame:
     """rule, rows: how many catalog rows break each of the seven rules."""
-    catalog = tables.catalog(spark, store)
     flags = catalog_rule_flags(catalog)
     per_id = catalog.groupBy("movie_id").agg(
         F.count("*").alias("_rows"),
@@ -93,6 +92,15 @@ def validate_catalog(spark: SparkSession, store: str) -> DataFrame:
     return _as_rule_rows(totals, CATALOG_RULES)
 
 
+def validate_catalog(spark: SparkSession, store: str) -> DataFrame:
+    """rule, rows for the catalog, after writing every breaking row with its
+    rule to a quarantine table in a fresh folder under the shared folder."""
+    catalog = tables.catalog(spark, store)
+    root = workspace.new_run_folder(spark, "validate_catalog")
+    catalog_violations(catalog).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return catalog_rule_counts(catalog)
+
+
 def rating_rule_flags() -> dict[str, Column]:
     """Row-level rating rules (all but orphan_movie and repeated_row)."""
     rating, ts = F.col("rating"), F.col("ts")
@@ -113,15 +121,13 @@ def catalog_ids(catalog: DataFrame) -> DataFrame:
     return catalog.select("movie_id").distinct()
 
 
-def validate_ratings(spark: SparkSession, store: str) -> DataFrame:
+def rating_rule_counts(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """rule, rows: how many rating rows break each of the nine rules.
 
     Row rules are counted in one pass. Orphans are counted per movie id
     before meeting the catalog ids; repeats come from one aggregate over the
     four columns (exact repeats combine map-side).
     """
-    ratings = tables.ratings(spark, store)
-    catalog = tables.catalog(spark, store)
     flags = rating_rule_flags()
     per_movie = ratings.groupBy("movie_id").agg(
         F.count("*").alias("_rows"), *[F.count_if(c).alias(n) for n, c in flags.items()]
@@ -145,6 +151,33 @@ def validate_ratings(spark: SparkSession, store: str) -> DataFrame:
     return _as_rule_rows(rules, RATING_RULES[:-1]).unionByName(repeated)
 
 
+def split_ratings(ratings: DataFrame, catalog: DataFrame, root: str) -> None:
+    """Write ``root/quarantine`` (rating rows breaking a row or orphan rule,
+    one row per rule broken) and ``root/clean`` (the rows breaking none;
+    repeats are kept, as repetition is counted but not quarantined)."""
+    violations = rating_violations(ratings, catalog)
+    violations.write.mode("overwrite").parquet(f"{root}/quarantine")
+    flags = rating_rule_flags()
+    known = catalog_ids(catalog)
+    any_flag = F.lit(False)
+    for c in flags.values():
+        any_flag = any_flag | F.coalesce(c, F.lit(False))
+    listed = ratings.where(F.col("movie_id").isNotNull()).join(known, "movie_id", "left_semi")
+    listed.where(~any_flag).select("user_id", "movie_id", "rating", "ts").write.mode(
+        "overwrite"
+    ).parquet(f"{root}/clean")
+
+
+def validate_ratings(spark: SparkSession, store: str) -> DataFrame:
+    """rule, rows for the ratings, after writing the breaking rows to a
+    quarantine table and the valid rows to a clean table in a fresh folder
+    under the shared folder."""
+    ratings = tables.ratings(spark, store)
+    catalog = tables.catalog(spark, store)
+    split_ratings(ratings, catalog, workspace.new_run_folder(spark, "validate_ratings"))
+    return rating_rule_counts(ratings, catalog)
+
+
 def rating_violations(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rating rows breaking any row rule or the orphan rule, one row per rule broken.
 
@@ -168,14 +201,14 @@ def rating_violations(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def orphan_events(spark: SparkSession, store: str) -> DataFrame:
+def orphan_ids(ratings: DataFrame, tags: DataFrame, catalog: DataFrame) -> DataFrame:
     """movie_id, ratings, tags for ids the events use but the catalog lacks."""
-    ratings = tables.ratings(spark, store).where(F.col("movie_id").isNotNull())
-    tags = tables.tags(spark, store).where(F.col("movie_id").isNotNull())
+    ratings = ratings.where(F.col("movie_id").isNotNull())
+    tags = tags.where(F.col("movie_id").isNotNull())
     r = ratings.groupBy("movie_id").agg(F.count("*").alias("ratings"))
     t = tags.groupBy("movie_id").agg(F.count("*").alias("tags"))
     both = r.join(t, "movie_id", "full")
-    orphans = both.join(catalog_ids(tables.catalog(spark, store)), "movie_id", "left_anti")
+    orphans = both.join(catalog_ids(catalog), "movie_id", "left_anti")
     return orphans.select(
         "movie_id",
         F.coalesce("ratings", F.lit(0)).alias("ratings"),
@@ -183,6 +216,16 @@ def orphan_events(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def orphan_events(spark: SparkSession, store: str) -> DataFrame:
+    """movie_id, ratings, tags of orphan ids, written as a data-quality table
+    in a fresh folder under the shared folder and read back."""
+    path = f"{workspace.new_run_folder(spark, 'orphan_events')}/orphans"
+    orphan_ids(tables.ratings(spark, store), tables.tags(spark, store), tables.catalog(spark, store)).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return spark.read.parquet(path)
+
+
 def duplicate_catalog_ids(spark: SparkSession, store: str) -> DataFrame:
     """movie_id, rows, versions for ids on two or more catalog rows."""
     catalog = tables.catalog(spark, store)

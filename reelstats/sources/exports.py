@@ -150,9 +150,16 @@ def ingest_tags(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     return _project(parse_lines(lines, TAGS, tz), TAGS)
 
 
-def rejected_lines(lines: DataFrame, source: str) -> DataFrame:
-    """Lines the ingest job for ``source`` drops: source, file, line_no, value."""
-    dropped = _where_flag(parse_lines(lines, source), False, ["file", "line_no", "value"])
+def rejected_lines(lines: DataFrame, source: str, require_user: bool = False) -> DataFrame:
+    """Lines the ingest job for ``source`` drops: source, file, line_no, value.
+
+    With ``require_user``, lines whose user field is not an integer are
+    dropped too (as the ratings store needs the user as a key).
+    """
+    parsed = parse_lines(lines, source)
+    if require_user:
+        parsed = parsed.withColumn(_OK, F.col(_OK) & F.col("user_id").isNotNull())
+    dropped = _where_flag(parsed, False, ["file", "line_no", "value"])
     return dropped.select(F.lit(source).alias("source"), "file", "line_no", "value")
 
 

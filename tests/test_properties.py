@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators.events import counted_ratings, counted_tags
-from reelstats.plans import activity, core, ingest, report_job
-from reelstats.sources import exports, tables
+from reelstats.plans import activity, core, ingest, quality, report_job
+from reelstats.sources import exports, tables, versions
 from tests.compare import norm
 
 
@@ -153,3 +153,30 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_report_job_reads_ratings_once(spark, sf001, job):
     rows = job(spark, sf001).collect()
     assert {r.report for r in rows} == {"query1", "query2"}
+
+
+def test_catalog_versions_and_quarantine(spark, sf001, scratch_dir):
+    root, bad = f"{scratch_dir}/catalog", f"{scratch_dir}/bad"
+    export = tables.catalog_lines(spark, sf001)
+    first = ingest.apply_catalog_export(tables.catalog(spark, sf001), export, root, bad)
+    first_rows = sorted(map(tuple, first.collect()))
+    again = ingest.apply_catalog_export(versions.read_current(spark, root), export, root, bad)
+    assert versions.current_version(spark, root) == 2
+    assert sorted(map(tuple, again.collect())) == first_rows
+    rejected = spark.read.parquet(versions.version_path(bad, 2)).count()
+    assert rejected == exports.rejected_lines(export, exports.MOVIES).count() > 0
+
+
+def test_clean_and_quarantined_ratings_cover_the_table(spark, odd, scratch_dir):
+    ratings, catalog = tables.ratings(spark, odd), tables.catalog(spark, odd)
+    quality.split_ratings(ratings, catalog, scratch_dir)
+    clean = spark.read.parquet(f"{scratch_dir}/clean").count()
+    flagged = spark.read.parquet(f"{scratch_dir}/quarantine")
+    rules = {r.rule for r in flagged.select("rule").distinct().collect()}
+    assert "repeated_row" not in rules and "orphan_movie" in rules
+    flagged_rows = flagged.select("user_id", "movie_id", "rating", "ts").distinct()
+    # Distinct flagged rows plus clean rows cover every distinct row once.
+    distinct_all = ratings.distinct().count()
+    distinct_clean = spark.read.parquet(f"{scratch_dir}/clean").distinct().count()
+    assert distinct_clean + flagged_rows.count() == distinct_all
+    assert clean >= distinct_clean
