@@ -36,9 +36,10 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     return p.parse_args(argv)
 
 
-def main(argv: list[str] | None = None) -> int:
-    args = parse_args(sys.argv[1:] if argv is None else argv)
-    spark = SparkSession.builder.appName("reelstats-reports").getOrCreate()
+def run(spark: SparkSession, argv: list[str]) -> int:
+    """Run the report job with command-line arguments; 0 on success, 1 if a
+    step fails (the first failing step stops the run)."""
+    args = parse_args(argv)
     try:
         lines = [tables.text_lines(spark, p) for p in (args.movies, args.ratings, args.tags)]
         if args.staged:
@@ -52,9 +53,15 @@ def main(argv: list[str] | None = None) -> int:
     except Exception as exc:
         print(f"reelstats: {exc}", file=sys.stderr)
         return 1
+    return 0
+
+
+def main(argv: list[str] | None = None) -> int:
+    spark = SparkSession.builder.appName("reelstats-reports").getOrCreate()
+    try:
+        return run(spark, sys.argv[1:] if argv is None else argv)
     finally:
         spark.stop()
-    return 0
 
 
 if __name__ == "__main__":
