@@ -12,6 +12,7 @@ from reelstats.operators.ranking import CUT, KEEP
 from reelstats.plans import report_job
 from reelstats.sources import sinks
 
+# A made-up export for the test: titles, ratings and tags are invented.
 MOVIES = """movieId,title,genres
 1,Paper Moons (1995),Adventure|Comedy
 2,"Long Road, The (1996)",Drama

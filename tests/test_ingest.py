@@ -17,6 +17,7 @@ def lines_df(spark, values, file="f.csv"):
     return spark.createDataFrame(rows, "file STRING, line_no BIGINT, value STRING")
 
 
+# Made-up export lines for the test, many deliberately malformed.
 MOVIE_CASES = [
     ("movieId,title,genres", None),
     ("7,Short", None),
@@ -28,7 +29,7 @@ MOVIE_CASES = [
     ('13,Quoted, "Drama" ', (13, "Quoted", '"Drama"')),
     ("14,Slash,Sci/Fi", (14, "Slash", "Sci/Fi")),
     ('5,"Say ""When"" (1999)",Comedy|Drama', (5, 'Say ""When"" (1999)', "Comedy|Drama")),
-    ("﻿movieId,title,genres", None),
+    ("\ufeffmovieId,title,genres", None),  # a header behind a byte-order mark
     ("", None),
     ("15,Tail (2001),Drama\r", (15, "Tail (2001)", "Drama")),
     ("+16,Signed,Drama", (16, "Signed", "Drama")),

@@ -57,6 +57,7 @@ JOBS = {
     "genre_avg_rating": catalog_stats.genre_avg_rating,
     "user_genre_affinity": catalog_stats.user_genre_affinity,
     "genre_cooccurrence": catalog_stats.genre_cooccurrence,
+    "genre_activity_by_year": catalog_stats.genre_activity_by_year,
     "release_year_from_title": catalog_stats.release_year_from_title,
     "ratings_by_release_decade": catalog_stats.ratings_by_release_decade,
     "rating_delay_years": catalog_stats.rating_delay_years,

@@ -31,6 +31,7 @@ def _land(df, folder):
 
 
 def test_ingest_stream_survives_restart(spark, scratch_dir):
+    # Made-up export files for the test, each with a header, a blank line and a bad id.
     files = {
         f"export/ratings-{k}.csv": ["userId,movieId,rating,timestamp"]
         + [f"{u},{u % 7},{(u % 10 + 1) / 2},{959817600 + u * 1000}" for u in range(k * 50, k * 50 + 50)]
@@ -75,6 +76,7 @@ def test_catalog_upsert_ignores_arrival_order(spark, scratch_dir):
          (3, None, "Horror")],
         "movie_id BIGINT, title STRING, genres STRING",
     )
+    # Made-up catalog exports for the test, one with a malformed line.
     files = {
         "a.csv": ["movieId,title,genres", "1,New One A (1990),Drama", "4,Four (2000),War"],
         "b.csv": ["movieId,title,genres", "1,New One B (1990),Drama|War", "bad line"],

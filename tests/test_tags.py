@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from reelstats.functions.tags import normalize_tag_text, with_normalized_tag
 
+# Made-up tags for the test, covering case, spacing and Unicode forms.
 TAGS = [
     "Sci-Fi",
     "  sci-fi  ",
