@@ -27,6 +27,30 @@ def rank_within(
     return df.withColumn(name, F.rank().over(w))
 
 
+def rank_by_counting(
+    df: DataFrame, partition_by: Sequence[str], value: str, name: str = "rank"
+) -> DataFrame:
+    """Add ``rank`` = 1 + the number of rows in the group with a greater
+    ``value`` (descending rank, ties share a rank, gaps follow), without a
+    window over the whole group.
+
+    Rows are tallied per (group, value); a window runs over each group's
+    distinct values only (a short list), and the ranks are joined back on
+    (group, value). Adaptive execution splits a (group, value) key that
+    holds many rows, so a huge group never sits in one task. ``value`` must
+    not be null.
+    """
+    keys = list(partition_by)
+    tallies = df.groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    greater = Window.partitionBy(*keys).orderBy(F.desc(value)).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = tallies.select(
+        *keys, value, (F.coalesce(F.sum("_n").over(greater), F.lit(0)) + 1).cast("int").alias(name)
+    )
+    return df.join(ranks, [*keys, value])
+
+
 def top_n(
     df: DataFrame,
     n: int,

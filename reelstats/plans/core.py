@@ -18,7 +18,7 @@ from reelstats.operators.aggregates import (
 )
 from reelstats.operators.catalog import movie_genres
 from reelstats.operators.events import counted_ratings, counted_tags
-from reelstats.operators.ranking import CUT, KEEP, rank_within
+from reelstats.operators.ranking import CUT, KEEP, rank_by_counting
 from reelstats.plans import reports
 from reelstats.sources import tables
 
@@ -82,9 +82,13 @@ def activity_by_year(spark: SparkSession, store: str) -> DataFrame:
 
 
 def activity_rank_in_year(spark: SparkSession, store: str) -> DataFrame:
-    """movie_id, year, tot, rank: every movie ranked within its year."""
+    """movie_id, year, tot, rank: every movie ranked within its year.
+
+    Ranks come from per-(year, tot) tallies, so a year's movies are never
+    sorted in one task.
+    """
     act = activity_by_year(spark, store).select("movie_id", "year", "tot")
-    return rank_within(act, ["year"], [F.desc("tot")])
+    return rank_by_counting(act, ["year"], "tot").select("movie_id", "year", "tot", "rank")
 
 
 def genre_ranking(
