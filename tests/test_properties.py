@@ -7,7 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats.operators.catalog import titled_movies
 from reelstats.operators.events import counted_ratings, counted_tags
+from reelstats.operators.joins import lookup
+from reelstats.operators.ranking import rank_by_counting, rank_within
 from reelstats.plans import activity, core, ingest, quality, report_job
 from reelstats.sources import exports, tables, versions
 from tests.compare import norm
@@ -180,3 +183,23 @@ def test_clean_and_quarantined_ratings_cover_the_table(spark, odd, scratch_dir):
     distinct_clean = spark.read.parquet(f"{scratch_dir}/clean").distinct().count()
     assert distinct_clean + flagged_rows.count() == distinct_all
     assert clean >= distinct_clean
+
+
+def test_lookup_broadcasts_only_within_its_bound(spark, sf001):
+    facts = core.rating_stats(spark, sf001)
+    dim = titled_movies(tables.catalog(spark, sf001))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = _plan(lookup(facts, dim, ["title"]))
+        large = _plan(lookup(facts, dim, ["title"], max_broadcast_rows=10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_rank_by_counting_matches_window_rank(spark, odd):
+    act = core.activity_by_year(spark, odd).select("movie_id", "year", "tot")
+    a = sorted(map(tuple, rank_by_counting(act, ["year"], "tot").select("movie_id", "year", "tot", "rank").collect()))
+    b = sorted(map(tuple, rank_within(act, ["year"], [F.desc("tot")]).select("movie_id", "year", "tot", "rank").collect()))
+    assert a == b
