@@ -6,6 +6,7 @@ import glob
 import os
 
 from reelstats.__main__ import run
+from reelstats.plans.__main__ import jobs, main
 from tests.test_golden import MOVIES, P1_DELIMITED, P2_DELIMITED_CUT, RATINGS, TAGS
 
 
@@ -42,3 +43,12 @@ def test_cli_staged_run_matches(spark, scratch_dir):
 def test_cli_fails_with_status_one(spark, scratch_dir):
     missing = os.path.join(scratch_dir, "missing.csv")
     assert run(spark, [missing, missing, missing, os.path.join(scratch_dir, "out")]) == 1
+
+
+def test_job_runner_finds_the_jobs():
+    found = jobs()
+    for name in ["genre_ranking", "top_movies_per_year", "ingest_ratings", "movie_pagerank",
+                 "validate_ratings", "user_rating_sessions", "approx_median_rating"]:
+        assert name in found
+    assert "reference_sql" not in found and "latest_rows" not in found
+    assert main(["--list"]) == 0
