@@ -38,7 +38,9 @@ def lookup(
     Unknown ids drop out and duplicate dimension ids give one row each. The
     dimension is broadcast only if it holds at most ``max_broadcast_rows``
     rows (counted first, one small job); beyond that the planner's join is
-    used, with adaptive execution splitting skewed partitions.
+    used, with adaptive execution splitting skewed partitions. Use it for
+    dimensions that are cheap to count, such as tables derived from the
+    catalog, not for aggregates of the facts themselves.
     """
     dim = dimension.select(on, *columns)
     if dim.count() <= max_broadcast_rows:
