@@ -204,46 +204,53 @@ def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Split each user's events into sessions separated by more than
     ``gap_seconds`` of silence.
 
-    ``events`` holds user_id and ts. Events are first reduced to distinct
-    (user, second) with a count. Gaps are then found inside one-hour blocks
-    of a user (at most 3,600 distinct seconds each), and the latest time and
-    latest session start before a block come from a per-user table of block
-    summaries (one row per active hour). No task ever holds a whole user, so
-    a user with a large share of all events does not become one huge task.
+    ``events`` holds user_id and ts. Events are shuffled once, by user and
+    one-hour block, so a user with a large share of all events is spread
+    over its many hours; counting repeats per second, the gaps inside a
+    block and the per-block summary then run on that partitioning without
+    another shuffle. A window over the block summaries of each user (one
+    row per active hour) decides whether a block's first event starts a
+    session and carries the latest session start of earlier blocks; the
+    summaries are joined back and each session is aggregated. No task ever
+    holds a whole user.
 
     Returns user_id, session_start, session_end, events.
     """
-    per_second = events.groupBy("user_id", "ts").agg(F.count("*").alias("_n"))
-    blocked = per_second.withColumn("_block", F.floor(F.col("ts") / SESSION_BLOCK_SECONDS))
-    in_block = Window.partitionBy("user_id", "_block").orderBy("ts")
-    blocked = blocked.withColumn("_prev", F.lag("ts").over(in_block))
-
-    block_last = blocked.groupBy("user_id", "_block").agg(F.max("ts").alias("_last"))
-    across = Window.partitionBy("user_id").orderBy("_block")
-    block_last = block_last.withColumn("_prev_block_last", F.lag("_last").over(across))
+    gap = F.lit(gap_seconds)
+    blocked = events.select(
+        "user_id", "ts", F.floor(F.col("ts") / SESSION_BLOCK_SECONDS).alias("_block")
+    ).repartition("user_id", "_block")
+    per_second = blocked.groupBy("user_id", "_block", "ts").agg(F.count("*").alias("_n"))
 
-    joined = blocked.join(
-        block_last.select("user_id", "_block", "_prev_block_last"), ["user_id", "_block"]
-    )
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_block_last"))
-    starts = joined.withColumn(
-        "_is_start", prev.isNull() | (F.col("ts") - prev > F.lit(gap_seconds))
+    in_block = Window.partitionBy("user_id", "_block").orderBy("ts")
+    prev = F.lag("ts").over(in_block)
+    marked = per_second.withColumn(
+        "_inner_start", F.when(prev.isNotNull() & (F.col("ts") - prev > gap), F.col("ts"))
     )
-    start_ts = F.when(F.col("_is_start"), F.col("ts"))
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = starts.withColumn("_start_in_block", F.max(start_ts).over(upto))
+    marked = marked.withColumn("_last_inner_start", F.max("_inner_start").over(upto))
 
-    block_start = starts.groupBy("user_id", "_block").agg(
-        F.max(start_ts).alias("_block_start")
+    blocks = marked.groupBy("user_id", "_block").agg(
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+        F.max("_inner_start").alias("_block_inner_start"),
+    )
+    across = Window.partitionBy("user_id").orderBy("_block")
+    prev_last = F.lag("_last").over(across)
+    blocks = blocks.withColumn(
+        "_first_start",
+        F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap), F.col("_first")),
     )
     before = across.rowsBetween(Window.unboundedPreceding, -1)
-    carry = block_start.select(
-        "user_id", "_block", F.max("_block_start").over(before).alias("_carry")
+    blocks = blocks.withColumn(
+        "_carry", F.max(F.coalesce("_block_inner_start", "_first_start")).over(before)
     )
-    labelled = starts.join(carry, ["user_id", "_block"]).withColumn(
-        "session_start", F.coalesce("_start_in_block", "_carry")
+
+    labelled = marked.join(
+        blocks.select("user_id", "_block", "_first_start", "_carry"), ["user_id", "_block"]
     )
-    return labelled.groupBy("user_id", "session_start").agg(
+    session_start = F.coalesce("_last_inner_start", "_first_start", "_carry")
+    return labelled.groupBy("user_id", session_start.alias("session_start")).agg(
         F.max("ts").alias("session_end"), F.sum("_n").alias("events")
     )
 
