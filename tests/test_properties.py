@@ -203,3 +203,15 @@ def test_rank_by_counting_matches_window_rank(spark, odd):
     a = sorted(map(tuple, rank_by_counting(act, ["year"], "tot").select("movie_id", "year", "tot", "rank").collect()))
     b = sorted(map(tuple, rank_within(act, ["year"], [F.desc("tot")]).select("movie_id", "year", "tot", "rank").collect()))
     assert a == b
+
+
+def test_top_lists_do_not_depend_on_partitioning(spark, odd):
+    base = sorted(norm(tuple(r)) for r in core.top_movies_per_year(spark, odd).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        again = sorted(norm(tuple(r)) for r in core.top_movies_per_year(spark, odd).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert again == base
