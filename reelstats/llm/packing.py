@@ -206,16 +206,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, rows_per_block: int = 20_0
 
     # Number the pieces of each length from 0, block by block: no task holds
     # all pieces of a frequent length.
-    blocked = pieces.withColumn("_block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
-    before = Window.partitionBy("length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocked.groupBy("length", "_block").count().select(
-        "length", "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")
+    blocked = pieces.select(
+        F.struct(*pieces.columns).alias("row"), "doc_id", "piece", "length",
+        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)).alias("block"),
     )
-    within = Window.partitionBy("length", "_block").orderBy("doc_id", "piece")
+    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocked.groupBy("length", "block").count().select(
+        "length", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")
+    )
+    within = Window.partitionBy("length", "block").orderBy("doc_id", "piece")
     numbered = (
-        blocked.withColumn("_rank", F.row_number().over(within) - 1)
-        .join(starts, ["length", "_block"])
-        .withColumn("_rank", F.col("_rank") + F.col("_start"))
+        blocked.withColumn("rank", F.row_number().over(within) - 1)
+        .join(starts, ["length", "block"])
+        .withColumn("rank", F.col("rank") + F.col("first"))
     )
 
     @F.pandas_udf("sequence_id bigint, offset bigint")
@@ -227,9 +230,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, rows_per_block: int = 20_0
             {"sequence_id": table["sequence"][at] + key - table["key"][at], "offset": table["offset"][at]}
         )
 
-    return numbered.withColumn("_place", place("length", "_rank")).select(
-        *pieces.columns, "_place.sequence_id", "_place.offset"
-    )
+    placed = numbered.select("row", place("length", "rank").alias("place"))
+    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    return placed.select(*(F.col(f"row.`{c}`") for c in kept), "place.sequence_id", "place.offset")
 
 
 def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
