@@ -14,7 +14,8 @@ similarity of at least 0.75; a group is everything reachable over links.
    candidates. Each is first compared with two pivots of its bucket (the
    smallest id and a random member), which joins most of a large group with a
    number of comparisons linear in its size. What then still shares a bucket
-   across two groups is compared pair by pair, so no candidate is left out.
+   across two groups is compared by a few bits of the sketches, and every pair
+   that these do not rule out is a candidate too.
 4. Every candidate is confirmed on the full shingle sets of both texts.
 
 With 40 bands of 5 coordinates a pair at similarity 0.75 shares a band with
@@ -37,6 +38,11 @@ from reelstats.sources import tables, workspace
 
 BANDS, ROWS = 40, 5
 PERCENT = 75
+# Low bits of every coordinate that are kept to compare sketches at a glance, and
+# how many of them may differ: at similarity 0.75 about 50 of the 400 do, and 86
+# is more than four standard deviations above that.
+_GLANCE_BITS, _GLANCE_MOST = 2, 86
+_GLANCE = [f"glance{i}" for i in range(-(-_GLANCE_BITS * BANDS * ROWS // 64))]
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -64,6 +70,14 @@ def band_keys(coordinates: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return key.view(np.int64)
 
 
+def glance(coordinates: np.ndarray) -> list[int]:
+    """The low bits of all coordinates, packed into 64-bit numbers."""
+    low = (mix(coordinates)[:, None] >> np.arange(_GLANCE_BITS, dtype=np.uint64)) & np.uint64(1)
+    bits = np.zeros(64 * len(_GLANCE), np.uint8)
+    bits[: low.size] = low.ravel()
+    return np.packbits(bits).view(np.int64).tolist()
+
+
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -71,10 +85,11 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = shingle_set(text)
             if len(found):
                 digest = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-                rows.append((doc_id, len(found), digest, band_keys(sketch(found))))
+                coordinates = sketch(found)
+                rows.append((doc_id, len(found), digest, band_keys(coordinates), *glance(coordinates)))
             else:
-                rows.append((doc_id, 0, None, None))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands"])
+                rows.append((doc_id, 0, None, None, *[0] * len(_GLANCE)))
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands", *_GLANCE])
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,7 +130,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     run = workspace.new_run_folder(spark, "near_duplicates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     texts.mapInPandas(
-        _signatures, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
+        _signatures,
+        "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, "
+        + ", ".join(f"{g} bigint" for g in _GLANCE),
     ).write.parquet(f"{run}/signatures")
     signed = spark.read.parquet(f"{run}/signatures")
 
@@ -156,15 +173,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     mixed = labelled.groupBy("band").agg(
         F.min("group").alias("_low"), F.max("group").alias("_high")
     ).where("_low < _high").select("band")
-    open_keys = labelled.join(mixed, "band")
+    glances = signed.select("doc_id", *_GLANCE).dropDuplicates(["doc_id"])
+    open_keys = labelled.join(mixed, "band").join(glances, "doc_id")
     left, right = (
-        open_keys.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "group")))
+        open_keys.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "group", *_GLANCE)))
         for side in ("a", "b")
     )
     across = (
         left.join(right, "band")
         .where("group_a < group_b")
         .where(f"100 * least(n_shingles_a, n_shingles_b) >= {PERCENT} * greatest(n_shingles_a, n_shingles_b)")
+        .where(" + ".join(f"bit_count({g}_a ^ {g}_b)" for g in _GLANCE) + f" <= {_GLANCE_MOST}")
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
         .join(pivots.unionByName(pivots.select(F.col("b").alias("a"), F.col("a").alias("b"))), ["a", "b"], "left_anti")
