@@ -17,9 +17,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,7 @@ _CHUNK = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 # Longer chunks are merged one at a time with a heap.
 _LONG = 64
 # Characters that are encoded together; bounds the memory of a task.
-_TEXTS_AT_ONCE = 4_000_000
+_TEXTS_AT_ONCE = 8_000_000
 
 
 class Merger:
@@ -111,11 +113,11 @@ class Merger:
             going = np.repeat(best < none, spans)
             # Chunks without a pair left are finished and leave the agenda.
             stop = ~going
-            count = int(stop.sum())
-            if count:
-                done[0][filled : filled + count] = owner[stop]
-                done[1][filled : filled + count] = symbols[stop]
-                filled += count
+            leaving = int(stop.sum())
+            if leaving:
+                done[0][filled : filled + leaving] = owner[stop]
+                done[1][filled : filled + leaving] = symbols[stop]
+                filled += leaving
             at = np.flatnonzero(going & (rank == np.repeat(best, spans)))
             at = at[np.r_[True, owner[at][1:] != owner[at][:-1]]] if len(at) else at
             symbols[at] = merged[at]
@@ -178,13 +180,12 @@ def merger(model: bytes) -> Merger:
 
 def encode_texts(merges: Merger, texts: list[str]) -> list[list[int]]:
     """The ids of each text, without an end id."""
-    codes: dict[str, int] = {}
+    codes: dict[str, int] = defaultdict(count().__next__)  # numbers chunks as they come
     chunked = [
-        [codes.setdefault(c, len(codes)) for c in _CHUNK.findall(MARK + text.replace(" ", MARK))] if text else []
-        for text in texts
+        list(map(codes.__getitem__, _CHUNK.findall(MARK + text.replace(" ", MARK)))) if text else [] for text in texts
     ]
     ids = merges.encode(list(codes))
-    return [[x for code in chunks for x in ids[code]] for chunks in chunked]
+    return [list(chain.from_iterable(map(ids.__getitem__, chunks))) for chunks in chunked]
 
 
 def _slices(texts: pd.Series) -> Iterator[slice]:
@@ -224,7 +225,7 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, with_ids: b
                     agrees = library.encode(text) == ids
                     ids.append(end)
                     decoded = library.decode(ids)
-                    joined = " ".join([names[i] for i in ids])
+                    joined = " ".join(map(names.__getitem__, ids))
                     row = (doc_id, len(ids), hashlib.sha256(joined.encode()).hexdigest(),
                            hashlib.sha256(decoded.encode()).hexdigest(), agrees)
                     rows.append((*row, ids, decoded) if with_ids else row)
