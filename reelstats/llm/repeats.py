@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.sources import tables
+from reelstats.sources import tables, workspace
 
 MIN_WORDS = 40
 _CUT = re.compile(r"(?<=\n)|(?<=[.!?])(?= )")
@@ -36,9 +36,11 @@ def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = [" ".join(unit.lower().split()) for unit in units(text)]
             at = [i for i, unit in enumerate(found) if unit]
             if at:
+                seen: set[str] = set()
+                again = [found[i] in seen or seen.add(found[i]) is not None for i in at]
                 joined = b"".join(xxhash.xxh3_128_digest(found[i]) for i in at)
                 high, low = np.frombuffer(joined, ">i8").astype(np.int64).reshape(-1, 2).T
-                yield pd.DataFrame({"doc_id": doc_id, "unit": at, "high": high, "low": low})
+                yield pd.DataFrame({"doc_id": doc_id, "unit": at, "again": again, "high": high, "low": low})
 
 
 def _gathered(frames: Iterator[pd.DataFrame], rows: int = 50_000) -> Iterator[pd.DataFrame]:
@@ -91,23 +93,24 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     rows = docs.select(  # apart from the caller's columns, whatever their names
         F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.struct(*docs.columns).alias("row")
     )
-    hashed = (
-        rows.where("doc_id IS NOT NULL AND text IS NOT NULL")
-        .select("doc_id", "text")
-        .mapInPandas(lambda batches: _gathered(_digests(batches)), "doc_id bigint, unit int, high bigint, low bigint")
+    path = f"{workspace.new_run_folder(docs.sparkSession, 'repeats')}/units"
+    rows.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInPandas(
+        lambda batches: _gathered(_digests(batches)),
+        "doc_id bigint, unit int, again boolean, high bigint, low bigint",
+    ).write.parquet(path)
+    hashed = docs.sparkSession.read.parquet(path)
+    shared = (
+        hashed.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     )
-    first = (
-        hashed.groupBy("high", "low")
-        .agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
-    repeated = (
-        hashed.join(first, ["high", "low"])
-        .where(F.struct("doc_id", "unit") != F.col("first"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("unit").alias("units"))
+    # Units with a thousandth of all rows are a thousand at most: they are
+    # broadcast, so that none of them fills a task of the join of the rest.
+    share = max(2, hashed.count() // 1000)
+    frequent = F.broadcast(shared.where(F.col("n") > share).select("high", "low", "first"))
+    rest = shared.where(F.col("n") <= share).select("high", "low", "first")
+    found = hashed.join(frequent, ["high", "low"]).unionByName(
+        hashed.join(frequent, ["high", "low"], "left_anti").join(rest, ["high", "low"])
     )
+    repeated = found.where("again OR doc_id != first").groupBy("doc_id").agg(F.collect_set("unit").alias("units"))
 
     @F.pandas_udf("text string, removed_spans array<struct<start: int, length: int>>")
     def cut(text: pd.Series, found: pd.Series) -> pd.DataFrame:
