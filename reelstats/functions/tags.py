@@ -21,7 +21,7 @@ from pyspark.sql.functions import pandas_udf
 from reelstats.functions.columns import as_column
 from reelstats.functions.text import normalized_tag_ascii
 
-ASCII_ONLY = r"^[\x00-\x7F]*$"
+ASCII_ONLY = r"^[\x00-\x7F]*\z"
 
 
 def normalize_tag_text(text: str | None) -> str | None:

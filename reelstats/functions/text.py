@@ -15,8 +15,8 @@ from reelstats.functions.columns import as_column
 # it up to the end of the line, i.e. when it is not inside a quoted field.
 # The quantifiers are possessive so that lines with many quotes cannot make
 # the regex engine backtrack deeply.
-QUOTE_AWARE_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-QUOTE_AWARE_PIPE = r'\|(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+QUOTE_AWARE_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+QUOTE_AWARE_PIPE = r'\|(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 # White space as Unicode defines it, plus the ASCII information separators
 # U+001C..U+001F that Python's str.isspace also counts as space.
@@ -27,12 +27,12 @@ CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 # An integer: optional sign and ASCII decimal digits (64-bit range is checked
 # by the cast).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal number as a Java double parser reads it (optional sign, digits
 # with an optional fraction, optional exponent), or the literal NaN.
-DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-NAN_PATTERN = r"^[+-]?NaN$"
+DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+NAN_PATTERN = r"^[+-]?NaN\z"
 
 
 def java_trim(col: Column | str) -> Column:
@@ -59,7 +59,7 @@ def csv_fields(line: Column | str) -> Column:
     outside double quotes. Fields keep their quotes and padding; an empty
     line gives one empty field.
     """
-    stripped = F.regexp_replace(as_column(line), ",+$", "")
+    stripped = F.regexp_replace(as_column(line), r",+\z", "")
     return split_quoted(stripped, QUOTE_AWARE_COMMA, ",")
 
 
@@ -85,7 +85,7 @@ def strip_outer_quotes(col: Column | str) -> Column:
 
     Doubled quotes inside the text are left as they are.
     """
-    return F.regexp_replace(as_column(col), '^"|"$', "")
+    return F.regexp_replace(as_column(col), r'^"|"\z', "")
 
 
 def normalized_tag_ascii(col: Column | str) -> Column:
@@ -94,4 +94,4 @@ def normalized_tag_ascii(col: Column | str) -> Column:
     and the default lower-case mapping is the ASCII one."""
     ws = r"[\t\n\x0B\f\r\x1C-\x1F ]+"
     lowered = F.lower(as_column(col))
-    return F.regexp_replace(F.regexp_replace(lowered, ws, " "), r"^ | $", "")
+    return F.regexp_replace(F.regexp_replace(lowered, ws, " "), r"^ | \z", "")

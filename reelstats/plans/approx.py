@@ -76,10 +76,14 @@ def stratified_rating_sample(
     """user_id, movie_id, rating, ts: each counted rating kept independently
     with probability ``fraction``.
 
-    Bernoulli sampling keeps every year's share close to ``fraction``; the
-    same seed over the same input gives the same rows.
+    A hash of the seed, the row and its copy number (for exact repeats) decides,
+    so the same seed and rows give the same sample however the input is split.
     """
-    counted = counted_ratings(tables.ratings(spark, store), "user_id")
-    return counted.select("user_id", "movie_id", "rating", "ts").sample(
-        withReplacement=False, fraction=fraction, seed=seed
+    row = ["user_id", "movie_id", "rating", "ts"]
+    counted = counted_ratings(tables.ratings(spark, store), "user_id").groupBy(row).agg(F.count("*").alias("_n"))
+    steps = 1_000_000_007
+    drawn = F.filter(
+        F.sequence(F.lit(1), F.col("_n").cast("int")),
+        lambda copy: F.pmod(F.xxhash64(F.lit(seed), *row, copy), F.lit(steps)) < int(fraction * steps),
     )
+    return counted.select(*row, F.explode(drawn).alias("_copy")).drop("_copy")

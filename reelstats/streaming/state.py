@@ -129,14 +129,23 @@ def start_top_movies(
     titles = titled_movies(catalog)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn(BATCH, F.lit(batch_id))
-        updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "year", BATCH
-        ).parquet(f"{output}/activity")
+        batch = batch.persist()
+        try:
+            publish_counts(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def publish_counts(batch: DataFrame, batch_id: int) -> None:
         years = batch.select("year").distinct()
         # The touched years: at most one per calendar year, a short list that
         # prunes the activity folders to read.
         touched_years = [r.year for r in years.collect()]
+        if not touched_years:  # no counted row arrived
+            return
+        updates = batch.withColumn(BATCH, F.lit(batch_id))
+        updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "year", BATCH
+        ).parquet(f"{output}/activity")
         history = spark.read.parquet(f"{output}/activity").where(F.col("year").isin(touched_years))
         current = latest_rows(history, ["movie_id", "year"])
         top = reports.top_n_rows(current, n, reports.KEEP)
@@ -246,11 +255,13 @@ def start_daily_activity(
     events older than the watermark are dropped."""
     ratings = counted_ratings(event_stream(spark, rating_landing, tables.RATINGS, files_per_batch))
     tags = counted_tags(event_stream(spark, tag_landing, tables.TAGS, files_per_batch))
-    events = _with_event_time(
-        ratings.select("ts", F.lit(True).alias("is_rating")).unionByName(
-            tags.select("ts", F.lit(False).alias("is_rating"))
-        )
-    ).withWatermark("event_time", lateness)
+    # A watermark per input: the stream waits for the slower one, so neither
+    # makes the other's events late.
+    rated, tagged = (
+        _with_event_time(events.select("ts", F.lit(is_rating).alias("is_rating"))).withWatermark("event_time", lateness)
+        for events, is_rating in ((ratings, True), (tags, False))
+    )
+    events = rated.unionByName(tagged)
     daily = events.groupBy(F.window("event_time", "1 day").alias("w")).agg(
         F.count_if("is_rating").alias("ratings"), F.count_if(~F.col("is_rating")).alias("tags")
     ).select(

@@ -12,7 +12,7 @@ EPOCH = datetime.datetime(1970, 1, 1)
 
 
 def fields(line: str) -> list[str]:
-    line = re.sub(r",+$", "", line)
+    line = line.rstrip(",")
     out, start = [], 0
     for i, ch in enumerate(line):
         if ch == "," and line[i + 1 :].count('"') % 2 == 0:
