@@ -2,7 +2,7 @@
 
 A logistic regression over words and word beginnings. Labelled sentences that
 mention a group are copied with the mention swapped for other groups of the same
-kind, and training penalises any difference between the scores of a sentence and
+kind or left out, and training penalises any difference between the scores of a sentence and
 its copies, so that the mention itself earns no weight.
 """
 
@@ -46,10 +46,12 @@ def features(text: str | None) -> set[str]:
 
 
 def swapped(sentence: str) -> list[str]:
-    """The sentence with each mention replaced by its alternatives."""
+    """The sentence with each mention replaced by its alternatives, and left
+    out."""
     words = _WORD.findall(sentence.lower())
     return [
-        " ".join([*words[:i], other, *words[i + 1 :]]) for i, w in enumerate(words) for other in _KINDS.get(w, ())
+        " ".join([*words[:i], *other, *words[i + 1 :]])
+        for i, w in enumerate(words) if w in _KINDS for other in ([], *([x] for x in _KINDS[w]))
     ]
 
 
