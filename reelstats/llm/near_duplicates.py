@@ -14,8 +14,8 @@ similarity of at least 0.75; a group is everything reachable over links.
    candidates. Each is first compared with two pivots of its bucket (the
    smallest id and a random member), which joins most of a large group with a
    number of comparisons linear in its size. What then still shares a bucket
-   across two groups is compared by a few bits of the sketches, and every pair
-   that these do not rule out is a candidate too.
+   across two groups is compared by a bitmap of the sets and a few bits of the
+   sketches, and every pair that these do not rule out is a candidate too.
 4. Every candidate is confirmed on the full shingle sets of both texts.
 
 With 40 bands of 5 coordinates a pair at similarity 0.75 shares a band with
@@ -43,6 +43,12 @@ PERCENT = 75
 # is more than four standard deviations above that.
 _GLANCE_BITS, _GLANCE_MOST = 2, 86
 _GLANCE = [f"glance{i}" for i in range(-(-_GLANCE_BITS * BANDS * ROWS // 64))]
+# For each of 512 cells, whether an odd number of shingles falls there. Two sets
+# differ in at least as many shingles as their cells do, so this rules out pairs
+# without error. It is sharp for texts of up to some hundred words; the glance
+# serves for longer ones.
+_PARITY = [f"parity{i}" for i in range(8)]
+_BITS = [*_GLANCE, *_PARITY]
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -78,6 +84,14 @@ def glance(coordinates: np.ndarray) -> list[int]:
     return np.packbits(bits).view(np.int64).tolist()
 
 
+def parity(shingles: np.ndarray) -> list[int]:
+    """For each cell, whether an odd number of shingles falls there, packed into
+    64-bit numbers."""
+    cells = 64 * len(_PARITY)
+    counts = np.bincount((shingles % np.uint64(cells)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).tolist()
+
+
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -86,10 +100,10 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(found):
                 digest = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
                 coordinates = sketch(found)
-                rows.append((doc_id, len(found), digest, band_keys(coordinates), *glance(coordinates)))
+                rows.append((doc_id, len(found), digest, band_keys(coordinates), *glance(coordinates), *parity(found)))
             else:
-                rows.append((doc_id, 0, None, None, *[0] * len(_GLANCE)))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands", *_GLANCE])
+                rows.append((doc_id, 0, None, None, *[0] * len(_BITS)))
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands", *_BITS])
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts.mapInPandas(
         _signatures,
         "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, "
-        + ", ".join(f"{g} bigint" for g in _GLANCE),
+        + ", ".join(f"{bits} bigint" for bits in _BITS),
     ).write.parquet(f"{run}/signatures")
     signed = spark.read.parquet(f"{run}/signatures")
 
@@ -173,17 +187,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     mixed = labelled.groupBy("band").agg(
         F.min("group").alias("_low"), F.max("group").alias("_high")
     ).where("_low < _high").select("band")
-    glances = signed.select("doc_id", *_GLANCE).dropDuplicates(["doc_id"])
-    open_keys = labelled.join(mixed, "band").join(glances, "doc_id")
+    bits = signed.select("doc_id", *_BITS).dropDuplicates(["doc_id"])
+    open_keys = labelled.join(mixed, "band").join(bits, "doc_id")
     left, right = (
-        open_keys.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "group", *_GLANCE)))
+        open_keys.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "group", *_BITS)))
         for side in ("a", "b")
     )
     across = (
         left.join(right, "band")
         .where("group_a < group_b")
         .where(f"100 * least(n_shingles_a, n_shingles_b) >= {PERCENT} * greatest(n_shingles_a, n_shingles_b)")
-        .where(" + ".join(f"bit_count({g}_a ^ {g}_b)" for g in _GLANCE) + f" <= {_GLANCE_MOST}")
+        .where(f"{100 + PERCENT} * ({_differing(_PARITY)}) <= {100 - PERCENT} * (n_shingles_a + n_shingles_b)")
+        .where(f"{_differing(_GLANCE)} <= {_GLANCE_MOST}")
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
         .join(pivots.unionByName(pivots.select(F.col("b").alias("a"), F.col("a").alias("b"))), ["a", "b"], "left_anti")
@@ -203,6 +218,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def _differing(columns: list[str]) -> str:
+    """SQL for the number of bits in which the two sides of a pair differ."""
+    return " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in columns)
+
+
 def _labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """doc_id, group for every node, alone or linked."""
     roots = component_roots(links, "a", "b").select(F.col("node").alias("doc_id"), "component")

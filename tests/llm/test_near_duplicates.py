@@ -8,7 +8,7 @@ from itertools import combinations
 
 import numpy as np
 
-from reelstats.llm.near_duplicates import near_duplicate_groups, sketch
+from reelstats.llm.near_duplicates import near_duplicate_groups, parity, sketch
 from reelstats.llm.shingles import shingle_set
 
 
@@ -55,3 +55,12 @@ def test_sketches_fill_and_estimate_similarity():
     assert (sketch(shingle_set("only three words")) != np.uint64(2**64 - 1)).all()
     true = len(np.intersect1d(a, b)) / len(np.union1d(a, b))
     assert abs((sketch(a) == sketch(b)).mean() - true) < 0.15
+
+
+def test_parity_never_differs_more_than_the_sets():
+    draw = np.random.default_rng(5)
+    for size, other in [(1, 1), (30, 40), (150, 140), (4000, 3000)]:
+        shared = draw.integers(0, 2**63, size // 2, dtype=np.uint64)
+        a, b = (np.union1d(shared, draw.integers(0, 2**63, n - n // 2, dtype=np.uint64)) for n in (size, other))
+        apart = sum(((x ^ y) % 2**64).bit_count() for x, y in zip(parity(a), parity(b), strict=True))
+        assert apart <= len(np.setxor1d(a, b))
