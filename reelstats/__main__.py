@@ -28,9 +28,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("output")
     p.add_argument("threshold", nargs="?", type=float, default=reports.DEFAULT_THRESHOLD)
     p.add_argument("n", nargs="?", type=int, default=reports.DEFAULT_N)
-    p.add_argument("--ties", choices=[KEEP, CUT], default=KEEP)
+    p.add_argument("--ties", choices=[KEEP, CUT], help="default: keep; with --staged: cut")
     p.add_argument("--tz", default="UTC")
-    p.add_argument("--format", choices=list(sinks.FORMATS), default=sinks.JSON)
+    p.add_argument("--format", choices=list(sinks.FORMATS), help="default: json; with --staged: delimited")
     p.add_argument("--staged", action="store_true", help="save and reuse intermediate stages")
     p.add_argument("--resume", action="store_true", help="with --staged, reuse finished stages")
     return p.parse_args(argv)
@@ -41,14 +41,16 @@ def run(spark: SparkSession, argv: list[str]) -> int:
     step fails (the first failing step stops the run)."""
     args = parse_args(argv)
     try:
-        lines = [tables.text_lines(spark, p) for p in (args.movies, args.ratings, args.tags)]
+        lines = [tables.text_lines(spark, p, numbered=False) for p in (args.movies, args.ratings, args.tags)]
         if args.staged:
             report_job.run_staged_reports(
-                spark, *lines, args.output, args.threshold, args.n, args.tz, resume=args.resume
+                spark, *lines, args.output, args.threshold, args.n, args.tz, resume=args.resume,
+                ties=args.ties or CUT, fmt=args.format or sinks.DELIMITED,
             )
         else:
             report_job.run_reports(
-                spark, *lines, args.output, args.threshold, args.n, args.ties, args.tz, args.format
+                spark, *lines, args.output, args.threshold, args.n,
+                args.ties or KEEP, args.tz, args.format or sinks.JSON,
             )
     except Exception as exc:
         print(f"reelstats: {exc}", file=sys.stderr)

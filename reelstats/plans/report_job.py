@@ -11,10 +11,11 @@ finished.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from reelstats.operators.aggregates import activity, average_ratings, qualified_movies
 from reelstats.operators.aggregates import rating_stats as stats_of
@@ -105,7 +106,7 @@ def run_reports_tuples(spark: SparkSession, store: str) -> DataFrame:
 # The saved stages, in order.
 STAGES = ("rating_stats", "averages", "qualified_genres", "activity", "top_cut", "titled")
 
-_MARKER_SCHEMA = "stage STRING"
+_MARKER_SCHEMA = "run STRING, made_from STRING"
 
 
 def _marker(path: str) -> str:
@@ -114,26 +115,35 @@ def _marker(path: str) -> str:
 
 def stage_complete(spark: SparkSession, path: str) -> bool:
     """A stage is complete once its marker, written after its rows, holds a row."""
+    return _read_marker(spark, path) is not None
+
+
+def _read_marker(spark: SparkSession, path: str) -> Row | None:
     try:
-        return spark.read.schema(_MARKER_SCHEMA).json(_marker(path)).count() > 0
+        return spark.read.schema(_MARKER_SCHEMA).json(_marker(path)).first()
     except AnalysisException:
-        return False
+        return None
 
 
-def _set_marker(spark: SparkSession, path: str, complete: bool) -> None:
-    rows = [(path,)] if complete else []
+def _write_marker(spark: SparkSession, path: str, rows: list[tuple[str, str]]) -> None:
     spark.createDataFrame(rows, _MARKER_SCHEMA).coalesce(1).write.mode("overwrite").json(
         _marker(path)
     )
 
 
+def clear_marker(spark: SparkSession, path: str) -> None:
+    """Make a saved stage count as unfinished."""
+    _write_marker(spark, path, [])
+
+
 class StageChain:
     """Saves stages under ``root`` and reads them back.
 
-    With ``resume``, a complete stage is reused as it is; once any stage is
-    rebuilt, every later stage is rebuilt too. A stage is rebuilt by first
-    clearing its marker, then overwriting its rows, then setting the marker,
-    so a stop at any point never leaves a partial stage marked complete.
+    The marker of a complete stage records its settings and which builds of
+    other stages it was made from. With ``resume``, a complete stage is reused
+    while both are unchanged, and rebuilt otherwise. A stage is rebuilt by
+    first clearing its marker, then overwriting its rows, then setting the
+    marker, so a stop at any point never leaves a partial stage marked complete.
     """
 
     def __init__(self, spark: SparkSession, root: str, resume: bool) -> None:
@@ -141,17 +151,26 @@ class StageChain:
         self.root = root.rstrip("/")
         self.resume = resume
         self.rebuilt: list[str] = []
+        self._runs: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/stages/{name}"
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(
+        self, name: str, build: Callable[[], DataFrame], after: tuple[str, ...] = (), **settings: object
+    ) -> DataFrame:
+        """The rows of stage ``name``, which ``build`` makes from the stages
+        ``after`` and ``settings``."""
         path = self.path(name)
-        reuse = self.resume and not self.rebuilt and stage_complete(self.spark, path)
-        if not reuse:
-            _set_marker(self.spark, path, complete=False)
+        made_from = repr(([self._runs[stage] for stage in after], sorted(settings.items())))
+        marker = _read_marker(self.spark, path) if self.resume else None
+        if marker is not None and marker.made_from == made_from:
+            self._runs[name] = marker.run
+        else:
+            self._runs[name] = uuid.uuid4().hex
+            clear_marker(self.spark, path)
             build().write.mode("overwrite").parquet(path)
-            _set_marker(self.spark, path, complete=True)
+            _write_marker(self.spark, path, [(self._runs[name], made_from)])
             self.rebuilt.append(name)
         return self.spark.read.parquet(path)
 
@@ -166,40 +185,54 @@ def run_staged_reports(
     n: int = reports.DEFAULT_N,
     tz: str = "UTC",
     resume: bool = False,
+    ties: str = CUT,
+    fmt: str = sinks.DELIMITED,
 ) -> DataFrame:
-    """Run both reports (tab-separated, lists cut at N) as a chain of saved
-    stages under ``output/stages`` and return the report lines.
+    """Run both reports as a chain of saved stages under ``output/stages`` and
+    return the report lines.
 
     Stages: rating stats; averages; qualified genre rows; activity (read
     from the saved rating stats); the cut top list; the titled list. A
-    failing stage raises, stopping the chain there.
+    failing stage raises, stopping the chain there. ``resume`` reuses the
+    stages of an earlier run over the same export lines as far as the other
+    arguments leave them unchanged.
     """
     catalog, ratings, tags = _parsed(movie_lines, rating_lines, tag_lines, tz)
     chain = StageChain(spark, output, resume)
 
-    stats = chain.stage("rating_stats", lambda: stats_of(ratings))
+    stats = chain.stage("rating_stats", lambda: stats_of(ratings), tz=tz)
     averages = chain.stage(
-        "averages", lambda: average_ratings(stats).select("movie_id", "avg_rating")
+        "averages",
+        lambda: average_ratings(stats).select("movie_id", "avg_rating"),
+        after=("rating_stats",),
     )
     qualified = chain.stage(
         "qualified_genres",
         lambda: movie_genres(semi_join(catalog, qualified_movies(averages, threshold))),
+        after=("averages",),
+        threshold=float(threshold),
     )
     act = chain.stage(
         "activity",
         lambda: activity(stats, tag_counts(tags)).select("movie_id", "year", "tot"),
+        after=("rating_stats",),
+        tz=tz,
     )
     top = chain.stage(
         "top_cut",
-        lambda: reports.top_n_rows(act, n).select("year", "movie_id", "tot"),
+        lambda: reports.top_n_rows(act, n, ties).select("year", "movie_id", "tot"),
+        after=("activity",),
+        n=n,
+        ties=ties,
     )
     titled = chain.stage(
         "titled",
         lambda: reports.titled_entries(top, catalog).select("year", "title", "tot"),
+        after=("top_cut",),
     )
 
-    sinks.write_genre_report(reports.rank_genres(qualified), f"{output}/{QUERY1}", sinks.DELIMITED)
-    sinks.write_year_report(reports.nest_by_year(titled), f"{output}/{QUERY2}", sinks.DELIMITED)
+    sinks.write_genre_report(reports.rank_genres(qualified), f"{output}/{QUERY1}", fmt)
+    sinks.write_year_report(reports.nest_by_year(titled), f"{output}/{QUERY2}", fmt)
     return read_reports(spark, output)
 
 
@@ -217,6 +250,7 @@ def stage_rows(spark: SparkSession, output: str, name: str) -> DataFrame:
 __all__ = [
     "STAGES",
     "StageChain",
+    "clear_marker",
     "read_reports",
     "run_reports",
     "run_reports_delimited",

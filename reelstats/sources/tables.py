@@ -63,7 +63,7 @@ def tag_lines(spark: SparkSession, store: str) -> DataFrame:
     return read_table(spark, store, TAG_LINES)
 
 
-def text_lines(spark: SparkSession, path: str) -> DataFrame:
+def text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Read CSV export files as raw lines: ``file``, ``line_no``, ``value``.
 
     Large files are split across tasks. Each task's run of lines from one
@@ -71,6 +71,9 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     every chunk the number of lines before it in its file, so line numbers are
     exact without gathering a whole file into one task. The line break is
     ``\\n``; a trailing carriage return stays in the value.
+
+    Numbering reads the files twice. With ``numbered=False`` they are read once
+    and ``line_no`` is null, for jobs that do not return it.
     """
     from pyspark.sql import functions as F
     from pyspark.sql.window import Window
@@ -85,6 +88,8 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value"),
         )
     )
+    if not numbered:
+        return raw.select("file", F.lit(None).cast("bigint").alias("line_no"), "value")
     chunks = raw.groupBy("file", "_part").agg(
         F.count("*").alias("_n"), F.min("_pos").alias("_first")
     )

@@ -1,26 +1,28 @@
 """Tables kept as numbered versions under one folder.
 
-A new version is written whole into ``<root>/v=<n>`` and only then does the
-small ``<root>/_current`` record name it, so readers see either the old
-version or the new one, never a half-written table. Older versions stay for
-inspection and rollback.
+A new version is written whole into ``<root>/v=<n>``, and only then is a small
+record of it added to ``<root>/_versions``. The greatest recorded version is
+the current one, so readers see either the old version or the new one, never a
+half-written table. No record or version is ever replaced: a write that stops
+part-way leaves an unrecorded folder, and the next write takes a later number.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_POINTER_SCHEMA = "version INT"
+_RECORD_SCHEMA = "version INT"
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    """The version ``root/_current`` names, or None for a new table."""
+    """The greatest recorded version, or None for a new table."""
     try:
-        row = spark.read.schema(_POINTER_SCHEMA).json(f"{root}/_current").first()
+        records = spark.read.schema(_RECORD_SCHEMA).json(f"{root}/_versions")
+        return records.agg(F.max("version")).first()[0]
     except AnalysisException:
         return None
-    return None if row is None else row.version
 
 
 def version_path(root: str, version: int) -> str:
@@ -40,8 +42,15 @@ def write_version(df: DataFrame, root: str) -> int:
     current; returns the new version number."""
     spark = df.sparkSession
     version = (current_version(spark, root) or 0) + 1
-    df.write.mode("overwrite").parquet(version_path(root, version))
-    spark.createDataFrame([(version,)], _POINTER_SCHEMA).coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{root}/_current")
+    while True:
+        try:
+            df.write.mode("errorifexists").parquet(version_path(root, version))
+            break
+        except AnalysisException as taken:
+            if taken.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            version += 1
+    spark.createDataFrame([(version,)], _RECORD_SCHEMA).coalesce(1).write.mode("append").json(
+        f"{root}/_versions"
+    )
     return version

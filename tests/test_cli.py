@@ -38,6 +38,11 @@ def test_cli_staged_run_matches(spark, scratch_dir):
     assert run(spark, [*paths, out, "3.5", "2", "--staged"]) == 0
     assert run(spark, [*paths, out, "3.5", "2", "--staged", "--resume"]) == 0
     assert _read(os.path.join(out, "query2")) == P2_DELIMITED_CUT
+    plain = os.path.join(scratch_dir, "plain")
+    assert run(spark, [*paths, plain, "3.5", "2"]) == 0
+    assert run(spark, [*paths, out, "3.5", "2", "--staged", "--resume", "--ties", "keep", "--format", "json"]) == 0
+    for report in ("query1", "query2"):
+        assert _read(os.path.join(out, report)) == _read(os.path.join(plain, report))
 
 
 def test_cli_fails_with_status_one(spark, scratch_dir):

@@ -132,7 +132,7 @@ def test_resume_rebuilds_unfinished_stages(spark, scratch_dir):
     first = sorted(report_job.run_staged_reports(spark, *_inputs(spark), out, n=2).collect())
     chain = report_job.StageChain(spark, out, resume=False)
     # A stop during "activity": its marker is cleared and its rows are cut short.
-    report_job._set_marker(spark, chain.path("activity"), complete=False)
+    report_job.clear_marker(spark, chain.path("activity"))
     spark.createDataFrame([(1, 2000, 1)], "movie_id BIGINT, year INT, tot BIGINT").write.mode(
         "overwrite"
     ).parquet(chain.path("activity"))
@@ -142,6 +142,28 @@ def test_resume_rebuilds_unfinished_stages(spark, scratch_dir):
     assert sorted(again.collect()) == first
 
 
+def _stage_runs(spark, out):
+    chain = report_job.StageChain(spark, out, resume=True)
+    return {name: report_job._read_marker(spark, chain.path(name)).run for name in report_job.STAGES}
+
+
+def test_resume_rebuilds_only_what_changed(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "staged")
+    report_job.run_staged_reports(spark, *_inputs(spark), out, n=2)
+    before = _stage_runs(spark, out)
+    report_job.clear_marker(spark, report_job.StageChain(spark, out, resume=False).path("averages"))
+    report_job.run_staged_reports(spark, *_inputs(spark), out, n=2, resume=True)
+    after = _stage_runs(spark, out)
+    assert {name for name in before if before[name] != after[name]} == {"averages", "qualified_genres"}
+
+    # Another threshold gives the rows of a fresh run, not those saved before.
+    resumed = report_job.run_staged_reports(spark, *_inputs(spark), out, threshold=4.5, n=2, resume=True)
+    fresh = report_job.run_staged_reports(spark, *_inputs(spark), os.path.join(scratch_dir, "new"), threshold=4.5, n=2)
+    assert sorted(resumed.collect()) == sorted(fresh.collect())
+    last = _stage_runs(spark, out)
+    assert {name for name in last if last[name] != after[name]} == {"qualified_genres"}
+
+
 def test_time_zone_moves_the_year_boundary(spark, scratch_dir):
     out = os.path.join(scratch_dir, "rome")
     rows = report_job.run_reports(spark, *_inputs(spark), out, n=2, tz="Europe/Rome")

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats.operators.aggregates import rating_stats
 from reelstats.operators.catalog import titled_movies
 from reelstats.operators.events import counted_ratings, counted_tags
 from reelstats.operators.joins import lookup
@@ -170,6 +171,33 @@ def test_catalog_versions_and_quarantine(spark, sf001, scratch_dir):
     assert rejected == exports.rejected_lines(export, exports.MOVIES).count() > 0
 
 
+def test_a_stopped_write_leaves_every_version_readable(spark, scratch_dir):
+    root = f"{scratch_dir}/table"
+    assert versions.write_version(spark.range(1), root) == 1
+    # Rows of a version whose record was never written, as after a stop.
+    spark.range(5).write.parquet(versions.version_path(root, 2))
+    assert versions.read_current(spark, root).count() == 1
+    assert versions.write_version(spark.range(3), root) == 3
+    assert versions.read_current(spark, root).count() == 3
+    assert [spark.read.parquet(versions.version_path(root, v)).count() for v in (1, 2)] == [1, 5]
+
+
+def test_report_job_scans_each_csv_file_once(spark, scratch_dir):
+    path = f"{scratch_dir}/ratings.csv"
+    spark.createDataFrame([("1,2,3.5,978300000",)] * 50, "value string").write.text(path)
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "building the plan")
+    try:
+        lines = tables.text_lines(spark, path, numbered=False)
+        stats = rating_stats(exports.ingest_ratings(lines).select("movie_id", "year", "rating"))
+        plan = _plan(stats)
+        assert not jobs.getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert plan.count("FileScan text") == 1
+    assert [(r.movie_id, r.num) for r in stats.collect()] == [(2, 50)]
+
+
 def test_clean_and_quarantined_ratings_cover_the_table(spark, odd, scratch_dir):
     ratings, catalog = tables.ratings(spark, odd), tables.catalog(spark, odd)
     quality.split_ratings(ratings, catalog, scratch_dir)
