@@ -1,11 +1,16 @@
 """Removing passages that repeat across a collection.
 
-Texts are cut into units: lines, and sentences within a line, so that a passage
-is recognised wherever a line holds it. Units are compared by a 128-bit digest of
-their words, with case and white space ignored. The earliest unit of each digest
-(by doc_id, then position) stays. Later ones go where they stand next to each
-other and together reach a number of words, so shared short phrases and
-headings remain in place.
+Texts are compared as words, with case and white space ignored. A word is
+repeated when it lies in ``min_words`` words in a row that stand earlier too (in
+a document with a smaller doc_id, or further up in the same text), wherever they
+start or end, or in a whole sentence or line that does. Repeated words go where
+they reach ``min_words`` in a row, so shared short phrases and headings remain in
+place.
+
+Comparing the window of ``min_words`` words at every word would take a row per
+word. Instead, windows next to each other that share their smallest part (by
+hash) form one stretch. Equal windows have equal smallest parts, so only windows
+of different stretches around the same part are left to compare one by one.
 """
 
 from __future__ import annotations
@@ -23,24 +28,101 @@ from reelstats.sources import tables, workspace
 
 MIN_WORDS = 40
 _CUT = re.compile(r"(?<=\n)|(?<=[.!?])(?= )")
+_PIECES = "doc_id bigint, version bigint, at int, size int, again boolean, stretch boolean, high bigint, low bigint"
+# Odd factors, so that they have an inverse modulo 2**64.
+_FACTORS = (0x9E3779B97F4A7C13, 0xC2B2AE3D27D4EB4B)
 
 
 def units(text: str) -> list[str]:
-    """The units of a text; joined, they are the text."""
+    """The lines of a text and the sentences in them; joined, they are the text."""
     return [unit for unit in _CUT.split(text) if unit]
 
 
-def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class _Hashes:
+    """64-bit hashes of any words in a row of one text, from running sums."""
+
+    def __init__(self, words: np.ndarray, factor: int) -> None:
+        def powers(of: int) -> np.ndarray:
+            steps = np.full(len(words) + 1, of, np.uint64)
+            steps[0] = 1
+            return np.cumprod(steps, dtype=np.uint64)
+
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(factor)[:-1], dtype=np.uint64)])
+        self.back = powers(pow(factor, -1, 2**64))
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[start]) * self.back[start]
+
+
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """For each ``width`` values in a row, the place of the first smallest one."""
+    at, reach = np.arange(len(values)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        left, right = at[:-step], at[step:]
+        at = np.where(values[left] <= values[right], left, right)
+        reach += step
+    return at
+
+
+def _stretches(words: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """Where each stretch starts and ends (in windows), the hashes of its smallest
+    part and of all its words, and the hash of every window."""
+    hashes, part = _Hashes(words, _FACTORS[0]), max(1, min_words // 2)
+    at = np.arange(len(words) - part + 1)
+    parts = hashes.of(at, at + part)
+    parts = (parts ^ (parts >> np.uint64(32))) * np.uint64(_FACTORS[1])
+    smallest = _smallest(parts, min_words - part + 1)
+    start = np.concatenate([[0], np.flatnonzero(np.diff(smallest)) + 1])
+    end = np.append(start[1:], len(smallest))
+    at = np.arange(len(smallest))
+    return start, end, parts[smallest[start]], hashes.of(start, end - 1 + min_words), hashes.of(at, at + min_words)
+
+
+def _word_hashes(text: str) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(word) for word in text.lower().split()], np.uint64)
+
+
+def _rows(doc_id: int, version: int, at: np.ndarray, size: np.ndarray | int, again: np.ndarray | None,
+          stretch: bool, high: np.ndarray, low: np.ndarray) -> pd.DataFrame:
+    if again is None:
+        again = pd.Series(low).duplicated().to_numpy()
+    return pd.DataFrame({
+        "doc_id": doc_id, "version": version, "at": at.astype(np.int32), "size": size, "again": again,
+        "stretch": stretch, "high": high.view(np.int64), "low": low.view(np.int64),
+    })
+
+
+def _pieces(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    """The units and the stretches of each text."""
+    for batch in batches:
+        for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"], strict=True):
+            words = _word_hashes(text)
+            if not len(words):
+                continue
+            end = np.cumsum([len(unit.split()) for unit in units(text)])
+            start = np.concatenate([[0], end[:-1]])
+            start, end = start[end > start], end[end > start]
+            high, low = (_Hashes(words, factor).of(start, end) for factor in _FACTORS)
+            yield _rows(doc_id, version, start, end - start, None, False, high, low)
+            if len(words) >= min_words:
+                start, end, part, whole, _ = _stretches(words, min_words)
+                yield _rows(doc_id, version, start, end - start - 1 + min_words, None, True, part, whole)
+
+
+def _windows(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    """The windows of the stretches whose hashes are listed in ``wanted``."""
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            found = [" ".join(unit.lower().split()) for unit in units(text)]
-            at = [i for i, unit in enumerate(found) if unit]
-            if at:
-                seen: set[str] = set()
-                again = [found[i] in seen or seen.add(found[i]) is not None for i in at]
-                joined = b"".join(xxhash.xxh3_128_digest(found[i]) for i in at)
-                high, low = np.frombuffer(joined, ">i8").astype(np.int64).reshape(-1, 2).T
-                yield pd.DataFrame({"doc_id": doc_id, "unit": at, "again": again, "high": high, "low": low})
+        for doc_id, version, text, wanted in zip(*(batch[c] for c in ("doc_id", "version", "text", "wanted")), strict=True):
+            words = _word_hashes(text)
+            if len(words) < min_words:
+                continue
+            start, end, part, whole, windows = _stretches(words, min_words)
+            chosen = np.isin(whole.view(np.int64), wanted)
+            at = np.flatnonzero(np.repeat(chosen, end - start))
+            again = pd.Series(windows).duplicated().to_numpy()[at]
+            high = np.repeat(part, end - start)[at]
+            yield _rows(doc_id, version, at, min_words, again, True, high, windows[at])
 
 
 def _gathered(frames: Iterator[pd.DataFrame], rows: int = 50_000) -> Iterator[pd.DataFrame]:
@@ -56,30 +138,49 @@ def _gathered(frames: Iterator[pd.DataFrame], rows: int = 50_000) -> Iterator[pd
         yield pd.concat(waiting)
 
 
+def _seen_before(pieces: DataFrame) -> DataFrame:
+    """The pieces that stand earlier too."""
+    shared = pieces.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Pieces with a thousandth of all rows are a thousand at most: they are
+    # broadcast, so that none of them fills a task of the join of the rest.
+    share = max(2, pieces.count() // 1000)
+    frequent = F.broadcast(shared.where(F.col("n") > share).select("high", "low", "first"))
+    rest = shared.where(F.col("n") <= share).select("high", "low", "first")
+    found = pieces.join(frequent, ["high", "low"]).unionByName(
+        pieces.join(frequent, ["high", "low"], "left_anti").join(rest, ["high", "low"])
+    )
+    return found.where("again OR doc_id != first").select("doc_id", "version", "at", "size")
+
+
 def cut_text(text: str | None, repeated: np.ndarray | None, min_words: int) -> tuple[str | None, list[dict]]:
     """The text without its repeated passages, and the removed spans (start and
-    length in characters of the original)."""
+    length in characters of the original). ``repeated`` holds places in words, as
+    (at, size)."""
     if text is None or repeated is None:
         return text, []
-    marked, found = set(np.asarray(repeated).tolist()), units(text)
-    kept, spans, run, words, start, at = [], [], [], 0, 0, 0
-    for i, unit in enumerate([*found, None]):
-        blank = unit is not None and not unit.strip()
-        if unit is not None and (i in marked or blank and run):
-            if not run:
-                start = at
-            run.append(unit)
-            words += len(unit.split())
+    words = [found.span() for found in re.finditer(r"\S+", text)]
+    change = np.zeros(len(words) + 1, np.int64)
+    np.add.at(change, [piece["at"] for piece in repeated], 1)
+    np.add.at(change, [piece["at"] + piece["size"] for piece in repeated], -1)
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(change) > 0, [0]]).astype(np.int8)))
+    kept, spans, done = [], [], 0
+    for first, end in edges.reshape(-1, 2).tolist():
+        if end - first < min_words:
+            continue
+        # One of the gaps around the passage stays: the one with more line ends.
+        before = words[first - 1][1] if first else 0
+        after = words[end][0] if end < len(words) else len(text)
+        start, stop = words[first][0], words[end - 1][1]
+        if not first:
+            start, stop = 0, after
+        elif end < len(words) and text.count("\n", before, start) > text.count("\n", stop, after):
+            stop = after
         else:
-            if run and words >= min_words:
-                spans.append({"start": start, "length": at - start})
-            else:
-                kept += run
-            run, words = [], 0
-            if unit is not None:
-                kept.append(unit)
-        at += len(unit or "")
-    return "".join(kept), spans
+            start = before
+        kept.append(text[done:start])
+        spans.append({"start": start, "length": stop - start})
+        done = stop
+    return "".join([*kept, text[done:]]), spans
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -90,34 +191,37 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     rows with a null doc_id. Rows that repeat a doc_id count as one document. A
     text made of repeats only becomes empty.
     """
+    spark = docs.sparkSession
     rows = docs.select(  # apart from the caller's columns, whatever their names
-        F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.struct(*docs.columns).alias("row")
-    )
-    path = f"{workspace.new_run_folder(docs.sparkSession, 'repeats')}/units"
-    rows.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInPandas(
-        lambda batches: _gathered(_digests(batches)),
-        "doc_id bigint, unit int, again boolean, high bigint, low bigint",
-    ).write.parquet(path)
-    hashed = docs.sparkSession.read.parquet(path)
-    shared = (
-        hashed.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"), "text",
+        F.struct(*docs.columns).alias("row"),
     )
-    # Units with a thousandth of all rows are a thousand at most: they are
-    # broadcast, so that none of them fills a task of the join of the rest.
-    share = max(2, hashed.count() // 1000)
-    frequent = F.broadcast(shared.where(F.col("n") > share).select("high", "low", "first"))
-    rest = shared.where(F.col("n") <= share).select("high", "low", "first")
-    found = hashed.join(frequent, ["high", "low"]).unionByName(
-        hashed.join(frequent, ["high", "low"], "left_anti").join(rest, ["high", "low"])
+    texts = rows.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "version", "text")
+    folder = workspace.new_run_folder(spark, "repeats")
+    texts.mapInPandas(lambda batches: _gathered(_pieces(batches, min_words)), _PIECES).write.parquet(f"{folder}/pieces")
+    pieces = spark.read.parquet(f"{folder}/pieces")
+
+    # Stretches around the same part that differ may still share windows. One
+    # document for each such stretch is enough: in the others it is a repeat.
+    stretches = pieces.where("stretch").groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"))
+    mixed = pieces.where("stretch").groupBy("high").agg(F.min("low").alias("a"), F.max("low").alias("b")).where("a != b")
+    wanted = stretches.join(mixed, "high", "left_semi").groupBy("doc_id").agg(F.collect_set("low").alias("wanted"))
+    texts.join(wanted, "doc_id").mapInPandas(
+        lambda batches: _gathered(_windows(batches, min_words)), _PIECES
+    ).write.parquet(f"{folder}/windows")
+    windows = spark.read.parquet(f"{folder}/windows")
+
+    repeated = (
+        _seen_before(pieces).unionByName(_seen_before(windows))
+        .groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "size")).alias("pieces"))
     )
-    repeated = found.where("again OR doc_id != first").groupBy("doc_id").agg(F.collect_set("unit").alias("units"))
 
     @F.pandas_udf("text string, removed_spans array<struct<start: int, length: int>>")
     def cut(text: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = [cut_text(t, u, min_words) for t, u in zip(text, found, strict=True)]
         return pd.DataFrame(rows, columns=["text", "removed_spans"])
 
-    done = rows.join(repeated, "doc_id", "left").select("row", cut("text", "units").alias("cut"))
+    done = rows.join(repeated, ["doc_id", "version"], "left").select("row", cut("text", "pieces").alias("cut"))
     kept = [c for c in docs.columns if c != "removed_spans"]
     return done.select(*(F.col("cut.text" if c == "text" else f"row.`{c}`").alias(c) for c in kept), "cut.removed_spans")
 

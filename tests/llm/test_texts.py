@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -100,6 +101,39 @@ def test_repeats_are_cut_and_spans_restore_them(spark):
     assert texts[2][span.start : span.start + span.length].strip() == passage.upper()
 
 
+def test_repeats_are_cut_wherever_they_start_and_end(spark):
+    draw = random.Random(5)
+    new = iter(range(10**6))
+
+    def fresh(size):
+        return [f"w{next(new)}" + draw.choice(["", "", "", "", ".", "\n"]) for _ in range(size)]
+
+    # Made-up texts that share passages of 5 to 30 words, cut from any place.
+    texts = [fresh(60)]
+    for _ in range(80):
+        source, size = draw.choice(texts), draw.randrange(5, 31)
+        at = draw.randrange(max(1, len(source) - size))
+        texts.append(fresh(draw.randrange(12)) + source[at : at + size] + fresh(draw.randrange(12)))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in repeats.remove_repeats(docs, min_words=12).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        words, gone = " ".join(text).split(), set()
+        for k in range(len(words) - 11):
+            window = tuple(words[k : k + 12])
+            gone |= set(range(k, k + 12)) if window in seen else set()
+            seen.add(window)
+        left = found[i].text.split()
+        assert not set(left) & {words[k] for k in gone}
+        assert gone or len(left) == len(words)
+
+
+def test_a_long_sentence_without_end_is_cut(spark):
+    shared = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, f"a {shared} b"), (2, f"c {shared} d\nend")], "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in repeats.remove_repeats(docs).collect()} == {1: f"a {shared} b", 2: "c d\nend"}
+
+
 def test_toxicity_ignores_mentions(spark):
     # Made-up sentences in which one group is mentioned in rude texts only.
     rude = [(i, f"you muslim idiot number {i}", 1) for i in range(40)]
