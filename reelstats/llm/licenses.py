@@ -1,18 +1,18 @@
 """Finding licence notices in whole texts.
 
 Templates of known notices are indexed by word: for each word, the templates and
-positions that hold it. A document's rarest licence words (by how many documents
-hold them) are looked up in that index; postings that agree on where the
-template would start in the document are candidates, and a candidate counts when
-the template's mandatory key phrase stands at its place. The score is the share
-of the template's words found in place, weighted by rarity.
+positions that hold it. Each template has a mandatory key phrase, and the rarest
+word of that phrase (by how many documents hold it) is its anchor: wherever the
+anchor occurs, the template may start so many words before. Such a candidate
+counts when the whole key phrase stands at its place, so no notice is missed,
+however many a document holds. The score is the share of the template's words
+found in place, weighted by rarity.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reelstats.llm.words import alphanumeric_words
 from reelstats.sources import tables, workspace
@@ -53,8 +53,6 @@ TEMPLATES = [
 
 # Words that say nothing about a licence on their own.
 COMMON = "0 1 2 3 4 a and any are as by for in into is it of or that the this to use v with".split()
-# How many of a document's rarest licence words are looked up.
-ANCHORS = 8
 
 
 def _postings() -> list[tuple[int, str, str, int, bool]]:
@@ -128,14 +126,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     weights = F.broadcast(  # one row per vocabulary word
         rarity.select("word", F.log((F.lit(rows) + 1) / F.col("count")).alias("idf"))
     )
-    rarest = Window.partitionBy("_row").orderBy(F.desc("idf"), "word")
-    anchors = (
-        hits.where(~F.col("word").isin(COMMON)).join(weights, "word")
-        .withColumn("_order", F.dense_rank().over(rarest)).where(F.col("_order") <= ANCHORS)
+    anchors = F.broadcast(  # one row per template
+        postings.where("mandatory").join(weights, "word").groupBy("template")
+        .agg(F.max(F.struct("idf", "word", "position")).alias("_anchor"))
+        .select("template", "_anchor.word", "_anchor.position")
     )
-    starts = anchors.join(postings, "word").select(
-        "_row", "template", (F.col("at") - F.col("position")).alias("start")
-    ).distinct()
+    starts = hits.join(anchors, "word").select("_row", "template", (F.col("at") - F.col("position")).alias("start"))
     aligned = (
         starts.join(postings, "template").join(weights, "word", "left")
         .withColumn("at", F.col("start") + F.col("position"))

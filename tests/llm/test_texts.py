@@ -38,6 +38,22 @@ def test_license_places(spark):
     assert found[9].labels == "cc-by-nc" and found[4].labels == "mit" and found[10].labels == ""
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    notice = {label: text for label, _, text in licenses.TEMPLATES if len(text.split()) > 15}
+    texts = {
+        "bsd,isc,mit": f"{notice['mit']}. {notice['bsd']}. {notice['isc']}",
+        "cc-by-nc,mit": f"{notice['mit']}. Licensed under CC BY-NC 4.0",
+        "bsd,cc-by": f"{notice['bsd']}. Licensed under CC BY 4.0",
+        ",".join(sorted({label for label, _, _ in licenses.TEMPLATES})): ". ".join(t for _, _, t in licenses.TEMPLATES),
+    }
+    # Single words of notices, so that their rarity differs as in real texts.
+    plain = ["software permission use copy", "license public general", "source forms conditions", "software by cc"] * 5
+    docs = spark.createDataFrame(list(enumerate([*texts.values(), *plain])), "doc_id bigint, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts)
+    assert not any(found[i] for i in range(len(texts), len(found)))
+
+
 def test_quality_counts(spark):
     for row in quality.judge(table(spark)).collect():
         text = TEXTS[row.doc_id] or ""
