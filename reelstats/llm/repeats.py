@@ -11,24 +11,33 @@ Comparing the window of ``min_words`` words at every word would take a row per
 word. Instead, windows next to each other that share their smallest part (by
 hash) form one stretch. Equal windows have equal smallest parts, so only windows
 of different stretches around the same part are left to compare one by one.
+
+Texts are read in groups. What repeats within a group is known at once, so only
+the first piece of each kind in a group is compared with other groups, and a
+passage that stands in every text makes a row per group.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reelstats.sources import tables, workspace
 
 MIN_WORDS = 40
+# Words that are hashed together, which bounds the memory of a task.
+GROUP_WORDS = 1_000_000
 _CUT = re.compile(r"(?<=\n)|(?<=[.!?])(?= )")
-_PIECES = "doc_id bigint, version bigint, at int, size int, again boolean, stretch boolean, high bigint, low bigint"
+_PIECES = "doc_id bigint, version int, at int, size int, known boolean, stretch boolean, high bigint, low bigint"
+_word_hash = lru_cache(maxsize=200_000)(xxhash.xxh3_64_intdigest)
 # Odd factors, so that they have an inverse modulo 2**64.
 _FACTORS = (0x9E3779B97F4A7C13, 0xC2B2AE3D27D4EB4B)
 
@@ -39,7 +48,7 @@ def units(text: str) -> list[str]:
 
 
 class _Hashes:
-    """64-bit hashes of any words in a row of one text, from running sums."""
+    """64-bit hashes of any words in a row, from running sums."""
 
     def __init__(self, words: np.ndarray, factor: int) -> None:
         def powers(of: int) -> np.ndarray:
@@ -65,91 +74,100 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def _stretches(words: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """Where each stretch starts and ends (in windows), the hashes of its smallest
-    part and of all its words, and the hash of every window."""
-    hashes, part = _Hashes(words, _FACTORS[0]), max(1, min_words // 2)
-    at = np.arange(len(words) - part + 1)
-    parts = hashes.of(at, at + part)
-    parts = (parts ^ (parts >> np.uint64(32))) * np.uint64(_FACTORS[1])
-    smallest = _smallest(parts, min_words - part + 1)
-    start = np.concatenate([[0], np.flatnonzero(np.diff(smallest)) + 1])
-    end = np.append(start[1:], len(smallest))
-    at = np.arange(len(smallest))
-    return start, end, parts[smallest[start]], hashes.of(start, end - 1 + min_words), hashes.of(at, at + min_words)
-
-
-def _word_hashes(text: str) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(word) for word in text.lower().split()], np.uint64)
-
-
-def _rows(doc_id: int, version: int, at: np.ndarray, size: np.ndarray | int, again: np.ndarray | None,
-          stretch: bool, high: np.ndarray, low: np.ndarray) -> pd.DataFrame:
-    if again is None:
-        again = pd.Series(low).duplicated().to_numpy()
-    return pd.DataFrame({
-        "doc_id": doc_id, "version": version, "at": at.astype(np.int32), "size": size, "again": again,
-        "stretch": stretch, "high": high.view(np.int64), "low": low.view(np.int64),
-    })
+class _Group:
+    """The words of some texts, one text after the other."""
+
+    def __init__(self, rows: list[tuple[int, int]], words: list[np.ndarray], ends: list[np.ndarray]) -> None:
+        self.doc_id, self.version = np.array(rows, np.int64).T
+        sizes = np.array([len(w) for w in words])
+        self.first = np.cumsum(sizes) - sizes
+        self.text = np.repeat(np.arange(len(rows)), sizes)
+        self.words = np.concatenate(words)
+        self.ends = np.concatenate([e + first for e, first in zip(ends, self.first, strict=True)])
+        self.hashes = _Hashes(self.words, _FACTORS[0])
+
+    def units(self) -> pd.DataFrame:
+        start = np.concatenate([[0], self.ends[:-1]])
+        start, end = start[self.ends > start], self.ends[self.ends > start]
+        return self.rows(start, end - start, False, self.hashes.of(start, end), _Hashes(self.words, _FACTORS[1]).of(start, end))
+
+    def stretches(self, min_words: int) -> tuple[np.ndarray, ...]:
+        """Where each stretch starts and ends (in windows), and the hashes of its
+        smallest part and of all its words."""
+        part = max(1, min_words // 2)
+        at = np.arange(max(0, len(self.words) - min_words + 1))
+        at = at[self.text[at] == self.text[at + min_words - 1]]
+        if not len(at):
+            return at, at, at.astype(np.uint64), at.astype(np.uint64)
+        parts = np.arange(len(self.words) - part + 1)
+        parts = self.hashes.of(parts, parts + part)
+        parts = (parts ^ (parts >> np.uint64(32))) * np.uint64(_FACTORS[1])
+        smallest = _smallest(parts, min_words - part + 1)[at]
+        edge = np.flatnonzero(np.diff(smallest)) + 1
+        first = np.concatenate([[0], edge])
+        start, end = at[first], at[np.append(edge, len(at)) - 1] + 1
+        return start, end, parts[smallest[first]], self.hashes.of(start, end - 1 + min_words)
+
+    def rows(self, at: np.ndarray, size: np.ndarray | int, stretch: bool, high: np.ndarray, low: np.ndarray) -> pd.DataFrame:
+        """A row per piece; ``known`` ones repeat one of this group."""
+        text = self.text[at]
+        found = pd.DataFrame({
+            "doc_id": self.doc_id[text], "version": self.version[text].astype(np.int32),
+            "at": (at - self.first[text]).astype(np.int32), "size": size, "stretch": stretch,
+            "high": high.view(np.int64), "low": low.view(np.int64),
+        })
+        again = found.assign(text=text).duplicated(["text", "high", "low"])
+        found["known"] = again | (found.groupby(["high", "low"], sort=False)["doc_id"].transform("min") != found["doc_id"])
+        found.loc[found["known"], ["high", "low"]] = 0
+        return found
+
+
+def _groups(batch: pd.DataFrame) -> Iterator[_Group]:
+    rows, words, ends, size = [], [], [], 0
+    for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"], strict=True):
+        found, end = [], []
+        for unit in units(text.lower()):
+            found += unit.split()
+            end.append(len(found))
+        if not found:
+            continue
+        rows.append((doc_id, version))
+        words.append(np.fromiter(map(_word_hash, found), np.uint64, len(found)))
+        ends.append(np.array(end))
+        size += len(found)
+        if size >= GROUP_WORDS:
+            yield _Group(rows, words, ends)
+            rows, words, ends, size = [], [], [], 0
+    if rows:
+        yield _Group(rows, words, ends)
 
 
 def _pieces(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
     """The units and the stretches of each text."""
     for batch in batches:
-        for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"], strict=True):
-            words = _word_hashes(text)
-            if not len(words):
-                continue
-            end = np.cumsum([len(unit.split()) for unit in units(text)])
-            start = np.concatenate([[0], end[:-1]])
-            start, end = start[end > start], end[end > start]
-            high, low = (_Hashes(words, factor).of(start, end) for factor in _FACTORS)
-            yield _rows(doc_id, version, start, end - start, None, False, high, low)
-            if len(words) >= min_words:
-                start, end, part, whole, _ = _stretches(words, min_words)
-                yield _rows(doc_id, version, start, end - start - 1 + min_words, None, True, part, whole)
+        for group in _groups(batch):
+            yield group.units()
+            start, end, part, whole = group.stretches(min_words)
+            yield group.rows(start, end - start - 1 + min_words, True, part, whole)
 
 
 def _windows(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
     """The windows of the stretches whose hashes are listed in ``wanted``."""
     for batch in batches:
-        for doc_id, version, text, wanted in zip(*(batch[c] for c in ("doc_id", "version", "text", "wanted")), strict=True):
-            words = _word_hashes(text)
-            if len(words) < min_words:
-                continue
-            start, end, part, whole, windows = _stretches(words, min_words)
+        wanted = np.concatenate([np.zeros(0, np.int64), *batch["wanted"]])
+        for group in _groups(batch):
+            start, end, part, whole = group.stretches(min_words)
             chosen = np.isin(whole.view(np.int64), wanted)
-            at = np.flatnonzero(np.repeat(chosen, end - start))
-            again = pd.Series(windows).duplicated().to_numpy()[at]
-            high = np.repeat(part, end - start)[at]
-            yield _rows(doc_id, version, at, min_words, again, True, high, windows[at])
-
-
-def _gathered(frames: Iterator[pd.DataFrame], rows: int = 50_000) -> Iterator[pd.DataFrame]:
-    """The same rows in fewer, larger frames."""
-    waiting, size = [], 0
-    for frame in frames:
-        waiting.append(frame)
-        size += len(frame)
-        if size >= rows:
-            yield pd.concat(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pd.concat(waiting)
+            start, size, part = start[chosen], (end - start)[chosen], part[chosen]
+            at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+            yield group.rows(at, min_words, True, np.repeat(part, size), group.hashes.of(at, at + min_words))
 
 
 def _seen_before(pieces: DataFrame) -> DataFrame:
     """The pieces that stand earlier too."""
-    shared = pieces.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    # Pieces with a thousandth of all rows are a thousand at most: they are
-    # broadcast, so that none of them fills a task of the join of the rest.
-    share = max(2, pieces.count() // 1000)
-    frequent = F.broadcast(shared.where(F.col("n") > share).select("high", "low", "first"))
-    rest = shared.where(F.col("n") <= share).select("high", "low", "first")
-    found = pieces.join(frequent, ["high", "low"]).unionByName(
-        pieces.join(frequent, ["high", "low"], "left_anti").join(rest, ["high", "low"])
-    )
-    return found.where("again OR doc_id != first").select("doc_id", "version", "at", "size")
+    first = F.min("doc_id").over(Window.partitionBy("high", "low"))
+    other = pieces.where("NOT known").select("doc_id", "version", "at", "size", first.alias("first")).where("doc_id != first")
+    return pieces.where("known").select("doc_id", "version", "at", "size").unionByName(other.drop("first"))
 
 
 def cut_text(text: str | None, repeated: np.ndarray | None, min_words: int) -> tuple[str | None, list[dict]]:
@@ -193,21 +211,21 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(  # apart from the caller's columns, whatever their names
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"), "text",
-        F.struct(*docs.columns).alias("row"),
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("version"), F.struct(*docs.columns).alias("row")
     )
-    texts = rows.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "version", "text")
+    texts = rows.select("doc_id", "version", "row.text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     folder = workspace.new_run_folder(spark, "repeats")
-    texts.mapInPandas(lambda batches: _gathered(_pieces(batches, min_words)), _PIECES).write.parquet(f"{folder}/pieces")
+    texts.mapInPandas(lambda batches: _pieces(batches, min_words), _PIECES).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
     # Stretches around the same part that differ may still share windows. One
     # document for each such stretch is enough: in the others it is a repeat.
-    stretches = pieces.where("stretch").groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"))
-    mixed = pieces.where("stretch").groupBy("high").agg(F.min("low").alias("a"), F.max("low").alias("b")).where("a != b")
+    new = pieces.where("stretch AND NOT known")
+    stretches = new.groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"))
+    mixed = new.groupBy("high").agg(F.min("low").alias("a"), F.max("low").alias("b")).where("a != b")
     wanted = stretches.join(mixed, "high", "left_semi").groupBy("doc_id").agg(F.collect_set("low").alias("wanted"))
     texts.join(wanted, "doc_id").mapInPandas(
-        lambda batches: _gathered(_windows(batches, min_words)), _PIECES
+        lambda batches: _windows(batches, min_words), _PIECES
     ).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
 
@@ -221,7 +239,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         rows = [cut_text(t, u, min_words) for t, u in zip(text, found, strict=True)]
         return pd.DataFrame(rows, columns=["text", "removed_spans"])
 
-    done = rows.join(repeated, ["doc_id", "version"], "left").select("row", cut("text", "pieces").alias("cut"))
+    done = rows.join(repeated, ["doc_id", "version"], "left").select("row", cut("row.text", "pieces").alias("cut"))
     kept = [c for c in docs.columns if c != "removed_spans"]
     return done.select(*(F.col("cut.text" if c == "text" else f"row.`{c}`").alias(c) for c in kept), "cut.removed_spans")
 
