@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.shingles import mix, shingle_set
@@ -38,6 +38,8 @@ from reelstats.sources import tables, workspace
 
 BANDS, ROWS = 40, 5
 PERCENT = 75
+# Rows of a band that are compared in one part.
+PART_ROWS = 10_000
 # Low bits of every coordinate that are kept to compare sketches at a glance, and
 # how many of them may differ: at similarity 0.75 about 50 of the 400 do, and 86
 # is more than four standard deviations above that.
@@ -188,18 +190,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("group").alias("_low"), F.max("group").alias("_high")
     ).where("_low < _high").select("band")
     bits = signed.select("doc_id", *_BITS).dropDuplicates(["doc_id"])
-    open_keys = labelled.join(mixed, "band").join(bits, "doc_id")
-    left, right = (
-        open_keys.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "group", *_BITS)))
-        for side in ("a", "b")
-    )
+    outsiders, rows = _sides(labelled.join(mixed, "band").join(bits, "doc_id"))
     across = (
-        left.join(right, "band")
-        .where("group_a < group_b")
+        outsiders.join(rows, ["band", "part"])
+        .where("group_b = largest OR group_a < group_b")
         .where(f"100 * least(n_shingles_a, n_shingles_b) >= {PERCENT} * greatest(n_shingles_a, n_shingles_b)")
         .where(f"{100 + PERCENT} * ({_differing(_PARITY)}) <= {100 - PERCENT} * (n_shingles_a + n_shingles_b)")
         .where(f"{_differing(_GLANCE)} <= {_GLANCE_MOST}")
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+        .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"))
         .distinct()
         .join(pivots.unionByName(pivots.select(F.col("b").alias("a"), F.col("a").alias("b"))), ["a", "b"], "left_anti")
     )
@@ -218,6 +216,28 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def _sides(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the comparison across the groups of each band: the rows
+    outside the band's largest group, and all rows. So a large group is compared
+    with the outsiders only, not with itself. Bands of more than PART_ROWS rows
+    are dealt over several parts, each with all outsiders."""
+    bands = (
+        keys.groupBy("band", "group").agg(F.count("*").alias("n"))
+        .groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.sum("n").alias("n"))
+        .select("band", "largest", F.expr(f"CAST(1 + n DIV {PART_ROWS} AS INT)").alias("parts"))
+    )
+    dealt = keys.join(bands, "band")
+
+    def side(rows: DataFrame, part: Column, name: str, *more: str) -> DataFrame:
+        columns = (F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "n_shingles", "group", *_BITS))
+        return rows.select("band", part.alias("part"), *columns, *more)
+
+    return (
+        side(dealt.where("group != largest"), F.explode(F.expr("sequence(0, parts - 1)")), "a", "largest"),
+        side(dealt, F.expr("CAST(pmod(xxhash64(doc_id), parts) AS INT)"), "b"),
+    )
+
+
 def _differing(columns: list[str]) -> str:
     """SQL for the number of bits in which the two sides of a pair differ."""
     return " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in columns)

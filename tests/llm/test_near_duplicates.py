@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 
+from reelstats.llm import near_duplicates
 from reelstats.llm.near_duplicates import near_duplicate_groups, parity, sketch
 from reelstats.llm.shingles import shingle_set
 
@@ -45,6 +46,20 @@ def test_groups_match_all_pairs(spark):
     assert found == plain_groups(texts)
 
 
+def test_a_large_group_is_compared_with_outsiders_only(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", 50)
+    bits = ", ".join(f"0L AS {c}" for c in near_duplicates._BITS)
+    keys = spark.range(302).selectExpr(
+        "7L AS band", "id AS doc_id", "9L AS n_shingles", "greatest(id, 299) AS `group`", *bits.split(", ")
+    )
+    outsiders, rows = near_duplicates._sides(keys)
+    compared = outsiders.join(rows, ["band", "part"])
+    assert compared.count() == 2 * 302
+    kept = compared.where("group_b = largest OR group_a < group_b").select("doc_id_a", "doc_id_b").collect()
+    assert sorted(map(sorted, kept)) == sorted([[i, k] for k in (300, 301) for i in range(300)] + [[300, 301]])
+    assert rows.groupBy("part").count().where("count > 100").count() == 0
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
