@@ -9,6 +9,7 @@ its copies, so that the mention itself earns no weight.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -45,14 +46,19 @@ def features(text: str | None) -> set[str]:
     return words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in range(4, 8)))
 
 
-def swapped(sentence: str) -> list[str]:
-    """The sentence with each mention replaced by its alternatives, and left
-    out."""
-    words = _WORD.findall(sentence.lower())
-    return [
-        " ".join([*words[:i], *other, *words[i + 1 :]])
-        for i, w in enumerate(words) if w in _KINDS for other in ([], *([x] for x in _KINDS[w]))
-    ]
+def swaps_of(sentence: str) -> list[tuple[int, list[str], list[str]]]:
+    """What changes when a mention is replaced by each of its alternatives, or
+    left out: how many mentions that holds for, and the features lost and gained."""
+    words = Counter(_WORD.findall(sentence.lower()))
+    holders = Counter(f for word in words for f in features(word))
+    out = []
+    for word in sorted(words.keys() & _KINDS.keys()):
+        # Another mention of the same word keeps its features.
+        gone = {f for f in features(word) if holders[f] == 1} if words[word] == 1 else set()
+        for other in (None, *_KINDS[word]):
+            new = features(other)
+            out.append((words[word], sorted(gone - new), sorted(new - holders.keys())))
+    return out
 
 
 class Model:
@@ -133,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, most:
         place = {name: i for i, name in enumerate(names)}
         vocabulary = F.array(*map(F.lit, names))
         found = featured.select("toxic", F.array_intersect("found", vocabulary).alias("found")).collect()
-        sentences = _mentions(sample)
+        swaps = _swaps(sample, place)
     finally:
         sample.unpersist()
         featured.unpersist()
@@ -145,14 +151,14 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, most:
             out[i, [place[f] for f in some if f in place]] = 1
         return out
 
-    pairs = [(features(s), features(other)) for s in sentences for other in swapped(s)]
-    swaps = matrix(a for a, _ in pairs) - matrix(b for _, b in pairs)
     weights, constant = fit(matrix(row.found for row in found), np.array([row.toxic for row in found]), swaps)
     return Model({name: float(w) for name, w in zip(names, weights, strict=True) if abs(w) > 1e-4}, constant)
 
 
-def _mentions(sample: DataFrame) -> list[str]:
-    """Up to SENTENCES labelled sentences that mention a group."""
+def _swaps(sample: DataFrame, place: dict[str, int]) -> np.ndarray:
+    """Feature differences between up to SENTENCES labelled sentences that mention
+    a group and their copies. Equal ones make one row, scaled so that the mean
+    square over all copies stays the same."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,10 +166,22 @@ def _mentions(sample: DataFrame) -> list[str]:
                 s.strip() for text in batch["text"].dropna() for s in _SENTENCE.findall(text)
                 if not _KINDS.keys().isdisjoint(_WORD.findall(s.lower()))
             ]
-            yield pd.DataFrame({"sentence": found}, dtype=object)
-
-    found = sample.mapInPandas(run, "sentence string")
-    return [row.sentence for row in found.orderBy(F.xxhash64("sentence"), "sentence").limit(SENTENCES).collect()]
+            swaps = [
+                [{"n": n, "lost": [place[f] for f in lost if f in place], "gained": [place[f] for f in gained if f in place]}
+                 for n, lost, gained in swaps_of(s)]
+                for s in found
+            ]
+            yield pd.DataFrame({"sentence": found, "swaps": swaps}, dtype=object)
+
+    found = sample.mapInPandas(run, "sentence string, swaps array<struct<n: int, lost: array<int>, gained: array<int>>>")
+    # Only the hash of a sentence leaves its task, whatever its length.
+    chosen = found.select(F.xxhash64("sentence").alias("order"), "swaps").orderBy("order", "swaps").limit(SENTENCES)
+    swaps = [swap for row in chosen.collect() for swap in row.swaps]
+    out, total = np.zeros((len(swaps), len(place)), np.float32), sum(swap.n for swap in swaps)
+    for row, swap in zip(out, swaps, strict=True):
+        row[swap.lost], row[swap.gained] = 1, -1
+        row *= np.sqrt(swap.n * len(swaps) / total)
+    return out
 
 
 def toxicity(text: str | Column, model: Model) -> Column:

@@ -163,6 +163,23 @@ def test_toxicity_ignores_mentions(spark):
     assert toxicity.train(rows.select("doc_id", "text"), rows.where("toxic = 5")).score("x") < 0.5
 
 
+def test_swapped_mentions_change_the_features_of_full_copies():
+    # Made-up sentence with a mention that comes twice and one that shares a beginning.
+    sentence = "The muslim and the Muslim met christian christians, young and old"
+    words, copies = sentence.lower().replace(",", "").split(), Counter()
+    for i, word in enumerate(words):
+        kind = next((k for k in toxicity.IDENTITIES if word in k), None)
+        for other in [[], *([x] for x in kind if x != word)] if kind else []:
+            old, new = toxicity.features(sentence), toxicity.features(" ".join([*words[:i], *other, *words[i + 1 :]]))
+            copies[tuple(sorted(old - new)), tuple(sorted(new - old))] += 1
+    found = Counter()
+    for n, lost, gained in toxicity.swaps_of(sentence):
+        found[tuple(lost), tuple(gained)] += n
+    assert found == copies
+    # As many changes however often a group is mentioned.
+    assert len(toxicity.swaps_of("muslim " * 10_000)) == 6
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for run in (licenses.scan_licenses, quality.judge, sharding.shard_documents, pieces.encode_documents,
