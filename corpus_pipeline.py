@@ -25,9 +25,11 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, store: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
+    """Keep the first document of every group of near duplicates, and one row of
+    those that are stored more than once (same doc_id and text)."""
     copies = near_duplicates.near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:

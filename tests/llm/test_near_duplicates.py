@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 
+import corpus_pipeline
 from reelstats.llm import near_duplicates
 from reelstats.llm.near_duplicates import near_duplicate_groups, parity, sketch
 from reelstats.llm.shingles import shingle_set
@@ -60,6 +61,12 @@ def test_a_large_group_is_compared_with_outsiders_only(spark, monkeypatch):
     assert rows.groupBy("part").count().where("count > 100").count() == 0
 
 
+def test_rows_stored_twice_are_kept_once(spark):
+    rows = [(1, "some text", "a"), (1, "some text", "a"), (2, "another one", "b"), (3, None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, url string")
+    assert sorted(map(tuple, corpus_pipeline.one_of_each_group(spark, docs, "").collect())) == rows[1:]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
