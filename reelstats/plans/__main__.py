@@ -27,10 +27,15 @@ MODULES = (
     "activity",
     "catalog_stats",
     "tag_stats",
+    "rating_history",
+    "unify",
+    "segments",
     "approx",
     "graphs",
     "models",
+    "backtest",
     "report_job",
+    "refresh",
 )
 
 

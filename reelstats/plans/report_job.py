@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.operators.aggregates import activity, average_ratings, qualified_movies
 from reelstats.operators.aggregates import rating_stats as stats_of
@@ -175,6 +176,14 @@ class StageChain:
         return self.spark.read.parquet(path)
 
 
+def content_mark(lines: DataFrame) -> str:
+    """A mark of what export lines say, whatever their order and file names: it
+    changes when a line is added, removed or altered."""
+    line = F.xxhash64("value")
+    marks = lines.agg(F.count("*"), F.bit_xor(line), F.sum(line.cast("decimal(38,0)"))).first()
+    return " ".join(map(str, marks))
+
+
 def run_staged_reports(
     spark: SparkSession,
     movie_lines: DataFrame,
@@ -194,13 +203,14 @@ def run_staged_reports(
     Stages: rating stats; averages; qualified genre rows; activity (read
     from the saved rating stats); the cut top list; the titled list. A
     failing stage raises, stopping the chain there. ``resume`` reuses the
-    stages of an earlier run over the same export lines as far as the other
-    arguments leave them unchanged.
+    stages of an earlier run as far as neither the other arguments nor the
+    export lines behind a stage have changed.
     """
     catalog, ratings, tags = _parsed(movie_lines, rating_lines, tag_lines, tz)
+    movies_read, ratings_read, tags_read = map(content_mark, (movie_lines, rating_lines, tag_lines))
     chain = StageChain(spark, output, resume)
 
-    stats = chain.stage("rating_stats", lambda: stats_of(ratings), tz=tz)
+    stats = chain.stage("rating_stats", lambda: stats_of(ratings), tz=tz, lines=ratings_read)
     averages = chain.stage(
         "averages",
         lambda: average_ratings(stats).select("movie_id", "avg_rating"),
@@ -211,12 +221,14 @@ def run_staged_reports(
         lambda: movie_genres(semi_join(catalog, qualified_movies(averages, threshold))),
         after=("averages",),
         threshold=float(threshold),
+        lines=movies_read,
     )
     act = chain.stage(
         "activity",
         lambda: activity(stats, tag_counts(tags)).select("movie_id", "year", "tot"),
         after=("rating_stats",),
         tz=tz,
+        lines=tags_read,
     )
     top = chain.stage(
         "top_cut",
@@ -229,6 +241,7 @@ def run_staged_reports(
         "titled",
         lambda: reports.titled_entries(top, catalog).select("year", "title", "tot"),
         after=("top_cut",),
+        lines=movies_read,
     )
 
     sinks.write_genre_report(reports.rank_genres(qualified), f"{output}/{QUERY1}", fmt)
@@ -242,6 +255,23 @@ def staged_report_chain(spark: SparkSession, store: str) -> DataFrame:
     return run_staged_reports(spark, *_store_lines(spark, store), output)
 
 
+def rerun_reports_with_options(
+    spark: SparkSession,
+    store: str,
+    threshold: float = 4.0,
+    n: int = 5,
+    ties: str = KEEP,
+    fmt: str = sinks.JSON,
+) -> DataFrame:
+    """The staged job over a store's export lines, and then again in the same
+    folder with other options. Returns the lines of the second run, which reuses
+    what the options leave as it was."""
+    output = workspace.new_run_folder(spark, "rerun_reports")
+    lines = _store_lines(spark, store)
+    run_staged_reports(spark, *lines, output)
+    return run_staged_reports(spark, *lines, output, threshold, n, resume=True, ties=ties, fmt=fmt)
+
+
 def stage_rows(spark: SparkSession, output: str, name: str) -> DataFrame:
     """Read back one saved stage of a staged run."""
     return spark.read.parquet(f"{output.rstrip('/')}/stages/{name}")
@@ -251,7 +281,9 @@ __all__ = [
     "STAGES",
     "StageChain",
     "clear_marker",
+    "content_mark",
     "read_reports",
+    "rerun_reports_with_options",
     "run_reports",
     "run_reports_delimited",
     "run_reports_json",

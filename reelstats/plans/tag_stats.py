@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.tags import with_normalized_tag
 from reelstats.functions.time import in_calendar_range, utc_year
 from reelstats.operators.catalog import movie_genres
+from reelstats.operators.pairs import co_occurring_pairs
 from reelstats.operators.ranking import top_n
 from reelstats.sources import tables
 
@@ -84,3 +85,62 @@ def tag_genre_association(spark: SparkSession, store: str) -> DataFrame:
             ).alias("lift"),
         )
     )
+
+
+# Characters up to which a tag is matched by its forms with one character deleted.
+# Longer tags are matched by their halves, which takes time linear in their length.
+SHORT_TAG = 64
+
+
+def _matching_keys(tag: F.Column) -> F.Column:
+    """Keys of which two tags share at least one if a single inserted, deleted or
+    replaced character turns one into the other."""
+    length = F.length(tag)
+    shortened = F.transform(
+        F.sequence(F.lit(1), length),
+        lambda i: F.xxhash64(F.concat(F.substring(tag, F.lit(1), i - 1), F.substring(tag, i + 1, length))),
+    )
+
+    def halves(shorter: F.Column) -> F.Column:
+        # The edit lies in one half, which leaves the other as it was. Both tags
+        # cut by the length of the shorter one.
+        first = F.floor(shorter / 2).cast("int")
+        return F.array(
+            F.xxhash64(shorter, F.lit("first"), F.left(tag, first)),
+            F.xxhash64(shorter, F.lit("last"), F.right(tag, shorter - first)),
+        )
+
+    none = F.array().cast("array<bigint>")
+    return F.array_distinct(
+        F.concat(
+            F.when(length <= SHORT_TAG + 1, F.concat(F.array(F.xxhash64(tag)), shortened)).otherwise(none),
+            F.when(length > SHORT_TAG, F.concat(halves(length), halves(length - 1))).otherwise(none),
+        )
+    )
+
+
+def spelling_variants(tags: DataFrame) -> DataFrame:
+    """tag_a, tag_b, uses_a, uses_b of every two normalised tags that differ by one
+    inserted, deleted or replaced character, tag_a first in binary order.
+
+    Every text is counted once before anything else. Tags meet by shared keys, so
+    that most are never compared, and a key that many tags share is spread over
+    many tasks.
+    """
+    texts = tags.where(F.col("tag").isNotNull()).groupBy("tag").agg(F.count("*").alias("uses"))
+    uses = (
+        with_normalized_tag(texts).where(F.col("tag").isNotNull())
+        .groupBy("tag").agg(F.sum("uses").alias("uses"))
+    )
+    keyed = uses.select("tag", "uses", F.explode(_matching_keys(F.col("tag"))).alias("key"))
+    return (
+        co_occurring_pairs(keyed, "key", "tag", ["uses"])
+        .where(F.levenshtein("a", "b", 1) == 1)
+        .select(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"), "uses_a", "uses_b")
+        .distinct()
+    )
+
+
+def tag_spelling_variants(spark: SparkSession, store: str) -> DataFrame:
+    """Pairs of a store's tags that differ by a single character."""
+    return spelling_variants(tables.tags(spark, store))

@@ -9,6 +9,8 @@ part-way leaves an unrecorded folder, and the next write takes a later number.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +42,29 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 def write_version(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version of the table at ``root`` and make it
     current; returns the new version number."""
-    spark = df.sparkSession
+    return _add_version(df.sparkSession, {"": df}, root)
+
+
+def write_tables(tables: Mapping[str, DataFrame], root: str) -> int:
+    """Write several tables that belong together as the next version at ``root``,
+    each into a folder of its name, and make all of them current at once."""
+    spark = next(iter(tables.values())).sparkSession
+    return _add_version(spark, {f"/{name}": df for name, df in tables.items()}, root)
+
+
+def _add_version(spark: SparkSession, parts: Mapping[str, DataFrame], root: str) -> int:
     version = (current_version(spark, root) or 0) + 1
+    (first, df), *others = parts.items()
     while True:
         try:
-            df.write.mode("errorifexists").parquet(version_path(root, version))
+            df.write.mode("errorifexists").parquet(version_path(root, version) + first)
             break
         except AnalysisException as taken:
             if taken.getCondition() != "PATH_ALREADY_EXISTS":
                 raise
             version += 1
+    for name, other in others:
+        other.write.mode("errorifexists").parquet(version_path(root, version) + name)
     spark.createDataFrame([(version,)], _RECORD_SCHEMA).coalesce(1).write.mode("append").json(
         f"{root}/_versions"
     )

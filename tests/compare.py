@@ -41,7 +41,9 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9) if abs(v) < 1e6 else float(f"{v:.12g}")
+        # Two steps, so that sums added in another order do not end on both sides
+        # of a value that lies halfway between two rounded ones.
+        return round(float(f"{v:.13g}"), 9) if abs(v) < 1e6 else float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
         return norm(float(v))
     if isinstance(v, int):

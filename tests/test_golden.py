@@ -164,6 +164,33 @@ def test_resume_rebuilds_only_what_changed(spark, scratch_dir):
     assert {name for name in last if last[name] != after[name]} == {"qualified_genres"}
 
 
+def test_rerun_with_other_options_and_exports(spark, scratch_dir):
+    """Whatever ran before in a folder, the rows are those of a first run there."""
+    movies, ratings, tags = _inputs(spark)
+    fewer = ratings.where("line_no != 5")
+    other = movies.where("line_no < 6").unionByName(_lines(spark, "6,Seen Twice (2000),Comedy", "movies.csv"))
+    shared = os.path.join(scratch_dir, "shared")
+    runs = [
+        ((movies, ratings, tags), {"n": 2, "ties": CUT, "fmt": sinks.DELIMITED}, set(report_job.STAGES)),
+        ((other, ratings, tags), {"n": 1, "ties": KEEP, "fmt": sinks.TUPLES}, {"qualified_genres", "top_cut", "titled"}),
+        ((movies, fewer, tags), {"n": 2, "ties": CUT, "fmt": sinks.JSON}, set(report_job.STAGES)),
+    ]
+    before = dict.fromkeys(report_job.STAGES)
+    for number, (lines, options, changed) in enumerate(runs):
+        again = report_job.run_staged_reports(spark, *lines, shared, resume=True, **options)
+        first = report_job.run_reports(spark, *lines, os.path.join(scratch_dir, str(number)), **options)
+        assert sorted(again.collect()) == sorted(first.collect())
+        after = _stage_runs(spark, shared)
+        assert {name for name in after if before[name] != after[name]} == changed
+        before = after
+
+
+def test_rerun_equals_the_plain_job_with_the_same_options(spark, sf0001, scratch_dir):
+    lines = report_job._store_lines(spark, sf0001)
+    plain = report_job.run_reports(spark, *lines, scratch_dir, threshold=4.0, n=5)
+    assert sorted(report_job.rerun_reports_with_options(spark, sf0001).collect()) == sorted(plain.collect())
+
+
 def test_time_zone_moves_the_year_boundary(spark, scratch_dir):
     out = os.path.join(scratch_dir, "rome")
     rows = report_job.run_reports(spark, *_inputs(spark), out, n=2, tz="Europe/Rome")

@@ -14,6 +14,7 @@ from reelstats.plans import (
     ingest,
     models,
     quality,
+    rating_history,
     reference_sql,
     reference_sql_names,
     steps,
@@ -54,6 +55,8 @@ JOBS = {
     "rerating_changes": activity.rerating_changes,
     "user_rating_sessions": activity.user_rating_sessions,
     "sliding_trending_movies": activity.sliding_trending_movies,
+    "rating_vs_earlier_ratings": rating_history.rating_vs_earlier_ratings,
+    "movie_rating_quantiles": rating_history.movie_rating_quantiles,
     "genre_avg_rating": catalog_stats.genre_avg_rating,
     "user_genre_affinity": catalog_stats.user_genre_affinity,
     "genre_cooccurrence": catalog_stats.genre_cooccurrence,
