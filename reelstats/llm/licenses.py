@@ -6,11 +6,14 @@ word of that phrase (by how many documents hold it) is its anchor: wherever the
 anchor occurs, the template may start so many words before. Such a candidate
 counts when the whole key phrase stands at its place, so no notice is missed,
 however many a document holds. The score is the share of the template's words
-found in place, weighted by rarity.
+found in place, weighted by rarity. Documents are compared with the templates where
+they lie; only the number of documents per word is gathered from all of them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +58,11 @@ TEMPLATES = [
 COMMON = "0 1 2 3 4 a and any are as by for in into is it of or that the this to use v with".split()
 
 
-def _postings() -> list[tuple[int, str, str, int, bool]]:
-    """(template, label, word, position, mandatory) for each template word."""
-    rows = []
-    for number, (label, key, notice) in enumerate(TEMPLATES):
-        words, phrase = notice.split(), key.split()
-        first = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
-        rows += [(number, label, w, i, first <= i < first + len(phrase)) for i, w in enumerate(words)]
-    return rows
+def _places(notice: str, key: str) -> tuple[list[str], int, int]:
+    """The words of a notice, and where its key phrase starts and ends."""
+    words, phrase = notice.split(), key.split()
+    first = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
+    return words, first, first + len(phrase)
 
 
 def _phrase_starts(words: str) -> Column:
@@ -83,7 +83,7 @@ def _phrase_starts(words: str) -> Column:
 def _look_up(docs: DataFrame) -> DataFrame:
     """Per document its number of words, phrase places, and licence words with
     their positions (only where a telling licence word occurs)."""
-    vocabulary = sorted({row[2] for row in _postings()})
+    vocabulary = sorted({word for _, _, notice in TEMPLATES for word in notice.split()})
     telling = [w for w in vocabulary if w not in COMMON]
     split = docs.select("doc_id", alphanumeric_words(F.col("text")).alias("_words"))
     marked = split.withColumn("_any", F.arrays_overlap("_words", F.array(*map(F.lit, telling))))
@@ -93,13 +93,59 @@ def _look_up(docs: DataFrame) -> DataFrame:
     )
     return marked.select(
         "doc_id",
-        F.monotonically_increasing_id().alias("_row"),
         F.size("_words").cast("bigint").alias("n_words"),
         F.when(F.col("_any"), _phrase_starts("_words")).alias("_base"),
         F.when(F.col("_any"), hits).alias("_hits"),
     )
 
 
+def _templates(rarity: dict[str, float]) -> Column:
+    """The templates as structs, each with its anchor: the rarest word of its key
+    phrase. Templates whose key phrase holds a word that no document has are left
+    out. ``rarity`` has an entry per word that occurs."""
+    found = []
+    for label, key, notice in TEMPLATES:
+        words, first, last = _places(notice, key)
+        if not all(word in rarity for word in words[first:last]):
+            continue
+        anchor = max(range(first, last), key=lambda i: (rarity[words[i]], words[i], i))
+        weights = [rarity.get(word, 1.0) for word in words]
+        parts = {
+            "label": F.lit(label), "anchor": F.lit(words[anchor]), "position": F.lit(anchor), "first": F.lit(first),
+            "last": F.lit(last), "words": F.lit(words), "weights": F.lit(weights), "total": F.lit(sum(weights)),
+        }
+        found.append(F.struct(*(value.alias(name) for name, value in parts.items())))
+    return F.array(*found)
+
+
+def _notices(hits: str, templates: Column) -> Column:
+    """Every notice whose key phrase stands in the text, as structs (label, share),
+    from the licence words of the text in order.
+
+    The words around an anchor are its neighbours in ``hits``, so a notice is
+    compared with at most as many of them as it has words.
+    """
+
+    def aligned(i: Column, template: Column) -> Column:
+        start = F.get(hits, i)["at"] - template["position"]
+        near = F.slice(hits, F.greatest(i - template["position"], F.lit(0)) + 1, F.size(template["words"]))
+        in_place = F.filter(near, lambda hit: F.get(template["words"], hit["at"] - start) == hit["word"])
+        places = F.transform(in_place, lambda hit: hit["at"] - start)
+        mandatory = F.filter(places, lambda k: (k >= template["first"]) & (k < template["last"]))
+        share = F.aggregate(places, F.lit(0.0), lambda total, k: total + F.get(template["weights"], k)) / template["total"]
+        return F.struct(
+            template["label"].alias("label"),
+            F.when(F.size(mandatory) == template["last"] - template["first"], share).alias("share"),
+        )
+
+    def around(i: Column) -> Column:
+        own = F.filter(templates, lambda template: template["anchor"] == F.get(hits, i)["word"])
+        return F.transform(own, lambda template: aligned(i, template))
+
+    candidates = F.flatten(F.transform(F.sequence(F.lit(0), F.size(hits) - 1), around))
+    return F.filter(candidates, lambda notice: notice["share"].isNotNull())
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_base, first_word, last_word, base_labels, labels,
     score for every row.
@@ -115,53 +161,33 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     path = f"{workspace.new_run_folder(spark, 'licenses')}/words"
     _look_up(docs).write.parquet(path)
     found = spark.read.parquet(path)
-    # A row per template word: bounded by the list above.
-    postings = F.broadcast(spark.createDataFrame(
-        _postings(), "template int, label string, word string, position int, mandatory boolean"
-    ))
-
-    hits = found.select("_row", F.explode("_hits").alias("_hit")).select("_row", "_hit.word", "_hit.at")
-    rows = found.count()
-    rarity = hits.groupBy("word").agg(F.count_distinct("_row").alias("count"))
-    weights = F.broadcast(  # one row per vocabulary word
-        rarity.select("word", F.log((F.lit(rows) + 1) / F.col("count")).alias("idf"))
-    )
-    anchors = F.broadcast(  # one row per template
-        postings.where("mandatory").join(weights, "word").groupBy("template")
-        .agg(F.max(F.struct("idf", "word", "position")).alias("_anchor"))
-        .select("template", "_anchor.word", "_anchor.position")
-    )
-    starts = hits.join(anchors, "word").select("_row", "template", (F.col("at") - F.col("position")).alias("start"))
-    aligned = (
-        starts.join(postings, "template").join(weights, "word", "left")
-        .withColumn("at", F.col("start") + F.col("position"))
-        .join(hits.withColumn("_found", F.lit(True)), ["_row", "word", "at"], "left")
-        .groupBy("_row", "template", "start", "label")
-        .agg(
-            F.bool_and(F.coalesce("_found", ~F.col("mandatory"))).alias("_verified"),
-            F.try_divide(F.sum(F.when(F.col("_found"), F.col("idf"))), F.sum(F.coalesce("idf", F.lit(1.0)))).alias("_share"),
-        )
-        .where("_verified")
-        .groupBy("_row")
-        .agg(
-            F.collect_set(F.when(F.col("_share") >= 0.5, F.col("label"))).alias("_labels"),
-            F.max("_share").alias("_score"),
-        )
+    # One row per word of the templates that occurs.
+    holders = (
+        found.select(F.explode(F.array_distinct(F.transform("_hits", lambda hit: hit["word"]))).alias("word"))
+        .groupBy("word").count().collect()
     )
+    rows = found.count()
+    rarity = {row["word"]: math.log((rows + 1) / row["count"]) for row in holders}
     none = F.array().cast("array<string>")
+    notices = F.when(F.size("_hits") > 0, _notices("_hits", _templates(rarity))) if rarity else F.lit(None)
+    notices = F.coalesce(notices, F.array().cast("array<struct<label: string, share: double>>"))
     base = found.withColumns({
         "_starts": F.coalesce(F.col("_base")["start"], F.array().cast("array<int>")),
         "_own": F.coalesce(F.array_distinct(F.col("_base")["label"]), none),
+        "_notices": notices,
+    }).withColumns({
+        "_labels": F.transform(F.filter("_notices", lambda notice: notice["share"] >= 0.5), lambda notice: notice["label"]),
+        "_score": F.array_max(F.transform("_notices", lambda notice: notice["share"])),
     })
     has_base = F.size("_starts") > 0
-    return base.join(aligned, "_row", "left").select(
+    return base.select(
         "doc_id",
         "n_words",
         F.size("_starts").cast("bigint").alias("n_base"),
         F.array_min("_starts").cast("bigint").alias("first_word"),
         F.array_max("_starts").cast("bigint").alias("last_word"),
         F.array_join(F.sort_array("_own"), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.array_union("_own", F.coalesce("_labels", none))), ",").alias("labels"),
+        F.array_join(F.sort_array(F.array_union("_own", "_labels")), ",").alias("labels"),
         F.greatest(F.coalesce("_score", F.lit(0.0)), F.when(has_base, 0.5).otherwise(0.0)).alias("score"),
     )
 
