@@ -25,8 +25,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.window import Window
 
 from reelstats.sources import tables, workspace
@@ -35,17 +38,41 @@ CAPACITY = 1024
 END = 2
 # How the vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+# The text that the vocabulary reserves for the end of a document; its id follows those
+# of the rank file. It keeps that id where it stands in a text.
+SPECIAL = "<|endoftext|>"
+# Longer runs of white space are encoded apart: matching them takes a stack as deep as
+# they are long.
+_LONG_SPACE = 10_000
+_SPACES = regex.compile(rf"\p{{White_Space}}{{{_LONG_SPACE},}}")
+_PIECES = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes):
-    """The byte-level tokenizer of a rank file's content."""
+def _encodings(ranks: bytes):
+    """The byte-level tokenizer of a rank file's content, for texts and for runs of
+    white space."""
     import tiktoken
 
     lines = map(bytes.split, ranks.splitlines())
     table = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tuple(
+        tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens={SPECIAL: len(table)})
+        for name, pattern in (("texts", PATTERN), ("spaces", r"\s+"))
+    )
+
+
+def _token_ids(ranks: bytes, text: str) -> list[int]:
+    """The ids of a whole text."""
+    encoding, spaces = _encodings(ranks)
+    ids, done = [], 0
+    for run in _SPACES.finditer(text) if len(text) >= _LONG_SPACE else ():
+        # The last space before a word belongs to the word.
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode(text[done : run.start()], allowed_special="all")
+        ids += spaces.encode_ordinary(text[run.start() : end])
+        done = end
+    return ids + encoding.encode(text[done:], allowed_special="all")
 
 
 def token_pieces(
@@ -55,28 +82,31 @@ def token_pieces(
 
     Each document's ids are followed by ``end``. Only documents longer than
     ``capacity`` are cut; their first piece takes the remainder, so every other
-    piece fills a sequence. A null or empty text is the end id alone.
+    piece fills a sequence. A null or empty text is the end id alone. Rows with a
+    null or repeated doc_id are documents of their own.
     """
     with open(ranks_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    schema = pa.schema(_PIECES | ({"ids": pa.list_(pa.int64())} if with_ids else {}))
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks.value)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end], "<u4")
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+                ids = np.array([*_token_ids(ranks.value, text.as_py() or ""), end], "<u4")
                 first = (len(ids) - 1) % capacity + 1
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for k in range(len(edges) - 1):
                     part = ids[edges[k] : edges[k + 1]]
                     row = (doc_id, k, edges[k], len(part), zlib.crc32(part.tobytes()))
-                    rows.append((*row, part.astype(np.int64)) if with_ids else row)
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            yield pd.DataFrame(rows, columns=names if with_ids else names[:5])
+                    rows.append((*row, part.tolist()) if with_ids else row)
+            columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)], schema=schema
+            )
 
     chosen = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return chosen.mapInPandas(pieces, _PIECES + (", ids array<bigint>" if with_ids else ""))
+    return chosen.mapInArrow(pieces, from_arrow_schema(schema))
 
 
 def exact_patterns(capacity: int) -> np.ndarray:

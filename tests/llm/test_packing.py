@@ -28,12 +28,12 @@ def test_plan_uses_every_piece_once(count):
 
 
 def test_documents_round_trip(spark):
-    texts = {1: "Plain words. " * 1000, 2: None, 3: "", 4: "<|endoftext|> é 日本語 😀", 5: "x" * 3000, 6: "short"}
-    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id int, text string, piece string")
+    texts = {1: "Plain words. " * 1000, 2: None, 3: "", 4: "<|endoftext|> é 日本語 😀", 5: "x" * 3000, 6: "short",
+             2**60 + 1: " " * 2_000_000, 2**60 + 3: "a" + "\n" * 30_000 + " b\u3000" + "\t " * 9_000 + "<|endoftext|>"}
+    docs = spark.createDataFrame([(i, t, "x") for i, t in [*texts.items(), (None, "no id")]], "doc_id bigint, text string, piece string")
     rows = packing.pack_documents(docs).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    for doc_id, text in texts.items():
+    for doc_id, text in [*texts.items(), (None, "no id")]:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         own = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.piece)
         assert [r.start for r in own] == np.cumsum([0, *(r.length for r in own[:-1])]).tolist()
