@@ -20,8 +20,10 @@ from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelstats.sources import tables, workspace
 
@@ -30,9 +32,12 @@ CAPTURED_AT = "2024-01-01T00:00:00Z"
 RECORDS_PER_FILE = 5000
 _BREAK = "\r\n\r\n"
 _URN = "urn:capture:"
-_INDEX = (
-    "url_key string, captured_at string, page_id bigint, record_type string, refers_to bigint, "
-    "payload_bytes bigint, payload_digest string, run string, offset bigint"
+_INDEX = pa.schema(
+    {
+        "url_key": pa.string(), "captured_at": pa.string(), "page_id": pa.int64(), "record_type": pa.string(),
+        "refers_to": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "run": pa.string(),
+        "offset": pa.int64(),
+    }
 )
 
 
@@ -67,7 +72,7 @@ def _record(captured_at: Column) -> Column:
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "")
     header = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit(f"\r\nWARC-Record-ID: <{_URN}"), F.col("page_id").cast("string"),
+        F.lit(f"\r\nWARC-Record-ID: <{_URN}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Date: "), captured_at,
         F.lit("\r\nWARC-Target-URI: "), url,
         F.lit("\r\nWARC-Payload-Digest: sha1:"), _base32("_sha1"),
@@ -81,21 +86,34 @@ def _record(captured_at: Column) -> Column:
     return F.concat(header, block)
 
 
+def _capture_time(pages: DataFrame) -> Column:
+    """The capture time as archives write it, in UTC. Texts are taken as they are."""
+    kind = dict(pages.dtypes).get("captured_at")
+    if kind is None:
+        return F.lit(CAPTURED_AT)
+    when = F.col("captured_at")
+    if kind != "string":
+        when = F.to_utc_timestamp(when, F.current_timezone()) if kind == "timestamp" else when
+        when = F.date_format(when, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return F.coalesce(when, F.lit(CAPTURED_AT))
+
+
 def write_archives(pages: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write ``pages`` (page_id, url, html, perhaps captured_at) as gzip-compressed
-    WARC files. A null html is an empty payload and a null url an empty one."""
-    when = F.coalesce(
-        F.col("captured_at").cast("string") if "captured_at" in pages.columns else F.lit(None), F.lit(CAPTURED_AT)
-    )
+    WARC files. A null html is an empty payload and a null url an empty one. Pages
+    that share a page_id keep their own payloads, and a page without a page_id is
+    always stored whole."""
     captures = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"),
-        when.alias("captured_at"),
+        _capture_time(pages).alias("captured_at"),
     ).withColumn("_sha1", F.sha1(F.col("html").cast("binary")))
     digests = captures.select("page_id", "_sha1")
     first = digests.groupBy("_sha1").agg(F.min("page_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    revisits = digests.join(first, "_sha1").where("page_id > _first").select("page_id", F.col("_first").alias("refers_to"))
+    revisits = digests.join(first, "_sha1").where("page_id > _first").select(
+        "page_id", "_sha1", F.col("_first").alias("refers_to")
+    )
     (
-        captures.join(revisits.distinct(), "page_id", "left")
+        captures.join(revisits.distinct(), ["page_id", "_sha1"], "left")
         .sortWithinPartitions("url", "captured_at", "page_id")
         .select(_record(F.col("captured_at")).alias("value"))
         .write.option("lineSep", _BREAK)  # what ends a record
@@ -127,7 +145,8 @@ def records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
 
 def _entry(run: str, offset: int, header: dict[str, str], block: bytes) -> tuple:
     http, _, payload = block.partition(b"\r\n\r\n")
-    page = int(header["warc-record-id"].removeprefix(f"<{_URN}").rstrip(">"))
+    page = header["warc-record-id"].removeprefix(f"<{_URN}").rstrip(">")
+    page = int(page) if page else None
     if header["warc-type"] == "revisit":
         # The payload itself is in the record referred to.
         size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
@@ -142,16 +161,21 @@ def _entry(run: str, offset: int, header: dict[str, str], block: bytes) -> tuple
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """An index entry for each capture in a folder of WARC files."""
-    columns = [c.split()[0] for c in _INDEX.split(", ")]
 
-    def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"], strict=True):
-                rows = sorted(_entry(path, *record) for record in records(content))
-                yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+                yield _batch([_entry(path, *record) for record in records(content.as_py())])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    return files.select("path", "content").mapInPandas(indexed, _INDEX)
+    return files.select("path", "content").mapInArrow(indexed, from_arrow_schema(_INDEX))
+
+
+def _batch(entries: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*entries, strict=True) if entries else [()] * len(_INDEX)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, field.type) for column, field in zip(columns, _INDEX, strict=True)], schema=_INDEX
+    )
 
 
 def merge_runs(runs: Sequence[Iterator[tuple]]) -> Iterator[tuple]:
@@ -190,31 +214,36 @@ def merge_index(index: DataFrame, rows_per_range: int = 100_000) -> DataFrame:
     """
     key = ["url_key", "captured_at", "page_id"]
     ranges = max(1, index.count() // rows_per_range)
-    columns = index.columns
-    order = [columns.index(c) for c in key]
 
-    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: dict[str, list[tuple]] = {}
         for batch in batches:  # sorted within each run
-            entries = batch.astype(object).where(batch.notna(), None).itertuples(index=False, name=None)
-            for entry in entries:
-                runs.setdefault(entry[columns.index("run")], []).append((*(entry[i] for i in order), entry))
+            for entry in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                url, when, page, *_, run, offset = entry
+                # A missing page_id comes first; the offset tells equal captures apart.
+                runs.setdefault(run, []).append((url, when, page is not None, page or 0, offset, entry))
         out = []
         for *_, entry in merge_runs([iter(run) for run in runs.values()]):
             out.append(entry)
             if len(out) == 10_000:
-                yield pd.DataFrame(out, columns=columns).astype({"refers_to": "Int64"})
+                yield _batch(out)
                 out = []
-        yield pd.DataFrame(out, columns=columns).astype({"refers_to": "Int64"})
+        yield _batch(out)
 
-    return index.repartitionByRange(ranges, *key).sortWithinPartitions("run", *key).mapInPandas(merged, index.schema)
+    return (
+        index.select(_INDEX.names)
+        .repartitionByRange(ranges, *key)
+        .sortWithinPartitions("run", *key, "offset")
+        .mapInArrow(merged, from_arrow_schema(_INDEX))
+    )
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
     """Write ``pages`` as archives and return their capture history, read back
     from the files: one row per page with its payload size and digest, whether
-    it is stored as a response or a revisit, and what a revisit refers to. An
-    empty table gives an empty history."""
+    it is stored as a response or a revisit, and what a revisit refers to. Rows that
+    repeat a page_id, or have none, are captures of their own. An empty table gives
+    an empty history."""
     spark = pages.sparkSession
     run = workspace.new_run_folder(spark, "archives")
     write_archives(pages, f"{run}/warc")
