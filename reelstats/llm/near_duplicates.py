@@ -29,8 +29,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelstats.llm.shingles import mix, shingle_set
 from reelstats.operators.components import component_roots
@@ -51,6 +53,10 @@ _GLANCE = [f"glance{i}" for i in range(-(-_GLANCE_BITS * BANDS * ROWS // 64))]
 # serves for longer ones.
 _PARITY = [f"parity{i}" for i in range(8)]
 _BITS = [*_GLANCE, *_PARITY]
+_SIGNATURE = pa.schema(
+    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "bands": pa.list_(pa.int64())}
+    | dict.fromkeys(_BITS, pa.int64())
+)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -94,18 +100,21 @@ def parity(shingles: np.ndarray) -> list[int]:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).tolist()
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            found = shingle_set(text)
+        for text in batch.column("text"):
+            found = shingle_set(text.as_py())
             if len(found):
                 digest = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
                 coordinates = sketch(found)
-                rows.append((doc_id, len(found), digest, band_keys(coordinates), *glance(coordinates), *parity(found)))
+                rows.append((len(found), digest, band_keys(coordinates), *glance(coordinates), *parity(found)))
             else:
-                rows.append((doc_id, 0, None, None, *[0] * len(_BITS)))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands", *_BITS])
+                rows.append((0, None, None, *[0] * len(_BITS)))
+        columns = [batch.column("doc_id"), *(zip(*rows, strict=True) if rows else [()] * (3 + len(_BITS)))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, field.type) for column, field in zip(columns, _SIGNATURE, strict=True)], schema=_SIGNATURE
+        )
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,17 +148,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest doc_id of the document's group and
     ``kept`` marks that document. A null or blank text has no shingles, is
     linked with nothing and kept. Repeated rows of a doc_id are returned as
-    often as they come; rows with a null doc_id are returned as kept with a
+    often as they come, all in one group; if their texts differ, only one of
+    the texts is compared with those of other documents. Rows with a null doc_id are returned as kept with a
     null group. Columns other than doc_id and text are ignored.
     """
     spark = docs.sparkSession
     run = workspace.new_run_folder(spark, "near_duplicates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    texts.mapInPandas(
-        _signatures,
-        "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, "
-        + ", ".join(f"{bits} bigint" for bits in _BITS),
-    ).write.parquet(f"{run}/signatures")
+    texts.mapInArrow(_signatures, from_arrow_schema(_SIGNATURE)).write.parquet(f"{run}/signatures")
     signed = spark.read.parquet(f"{run}/signatures")
 
     classes = signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
@@ -205,8 +211,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     every = links.unionByName(spark.read.parquet(f"{run}/links/step=2"))
 
     roots = component_roots(every, "a", "b").select(F.col("node").alias("class_id"), "component")
-    group = members.join(roots, "class_id", "left").select(
-        "doc_id", F.coalesce("component", "class_id").alias("_group")
+    group = members.join(roots, "class_id", "left").groupBy("doc_id").agg(
+        F.min(F.coalesce("component", "class_id")).alias("_group")
     )
     return (
         signed.select("doc_id", "n_shingles")

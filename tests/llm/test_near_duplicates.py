@@ -67,6 +67,16 @@ def test_rows_stored_twice_are_kept_once(spark):
     assert sorted(map(tuple, corpus_pipeline.one_of_each_group(spark, docs, "").collect())) == rows[1:]
 
 
+def test_large_missing_and_repeated_ids(spark):
+    large = 2**60 + 1
+    rows = [(large, "one two three"), (large + 2, "One two three"), (None, "one two three"), (4, "a b c"), (4, "x y z"), (5, "x y z")]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (large, 1, large, True), (large + 2, 1, large, False), (None, 1, None, True),
+        (4, 1, 4, True), (4, 1, 4, True), (5, 1, 4, False),
+    ]))
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
