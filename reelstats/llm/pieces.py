@@ -14,6 +14,7 @@ sentencepiece library in the same Arrow batch.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
@@ -24,9 +25,10 @@ from heapq import heapify, heappop, heappush
 from itertools import chain, count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelstats.sources import tables
 
@@ -34,8 +36,10 @@ MARK = "▁"
 _CHUNK = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 # Longer chunks are merged one at a time with a heap.
 _LONG = 64
+# Chunks that merge together: few enough for the processor's cache.
+_CHUNKS_AT_ONCE = 20_000
 # Characters that are encoded together; bounds the memory of a task.
-_TEXTS_AT_ONCE = 8_000_000
+_TEXTS_AT_ONCE = 16_000_000
 
 
 class Merger:
@@ -86,8 +90,10 @@ class Merger:
         """The ids of each chunk."""
         found: list[list[int]] = [[]] * len(chunks)
         short = [i for i, chunk in enumerate(chunks) if len(chunk) <= _LONG]
-        for i, symbols in zip(short, self._together([chunks[i] for i in short]), strict=True):
-            found[i] = symbols
+        for start in range(0, len(short), _CHUNKS_AT_ONCE):
+            some = short[start : start + _CHUNKS_AT_ONCE]
+            for i, symbols in zip(some, self._together([chunks[i] for i in some]), strict=True):
+                found[i] = symbols
         for i, chunk in enumerate(chunks):
             if len(chunk) > _LONG:
                 found[i] = self._alone(chunk)
@@ -178,17 +184,23 @@ def merger(model: bytes) -> Merger:
     return Merger(model)
 
 
+def _chunks(text: str) -> list[str]:
+    marked = MARK + text.replace(" ", MARK)
+    if text and MARK * 2 not in marked and marked[-1] != MARK:
+        # Every mark begins a chunk, which holds for most texts.
+        return [MARK + word for word in marked[1:].split(MARK)]
+    return _CHUNK.findall(marked) if text else []
+
+
 def encode_texts(merges: Merger, texts: list[str]) -> list[list[int]]:
     """The ids of each text, without an end id."""
     codes: dict[str, int] = defaultdict(count().__next__)  # numbers chunks as they come
-    chunked = [
-        list(map(codes.__getitem__, _CHUNK.findall(MARK + text.replace(" ", MARK)))) if text else [] for text in texts
-    ]
+    chunked = [list(map(codes.__getitem__, _chunks(text))) for text in texts]
     ids = merges.encode(list(codes))
     return [list(chain.from_iterable(map(ids.__getitem__, chunks))) for chunks in chunked]
 
 
-def _slices(texts: pd.Series) -> Iterator[slice]:
+def _slices(texts: list[str]) -> Iterator[slice]:
     start, size = 0, 0
     for i, text in enumerate(texts):
         size += len(text)
@@ -210,30 +222,43 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, with_ids: b
     """
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    columns = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "agrees", *(["ids", "decoded"] if with_ids else [])]
+    fields = {
+        "doc_id": pa.int64(), "n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string(),
+        "agrees": pa.bool_(),
+    }
+    schema = pa.schema(fields | ({"ids": pa.list_(pa.int32()), "decoded": pa.string()} if with_ids else {}))
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = merger(model.value)
         library, names = merges.library, [str(i) for i in range(merges.known)]
         end = library.eos_id()
+        # Ids are kept in millions of small lists without cycles, which the collector
+        # would walk through again and again.
+        gc.disable()
         for batch in batches:
-            batch["text"] = batch["text"].fillna("")
-            for part in _slices(batch["text"]):
-                texts = batch["text"].iloc[part].tolist()
-                rows = []
-                for doc_id, text, ids in zip(batch["doc_id"].iloc[part], texts, encode_texts(merges, texts), strict=True):
-                    agrees = library.encode(text) == ids
-                    ids.append(end)
-                    decoded = library.decode(ids)
-                    joined = " ".join(map(names.__getitem__, ids))
-                    row = (doc_id, len(ids), hashlib.sha256(joined.encode()).hexdigest(),
-                           hashlib.sha256(decoded.encode()).hexdigest(), agrees)
-                    rows.append((*row, ids, decoded) if with_ids else row)
-                yield pd.DataFrame(rows, columns=columns)
-
-    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string, agrees boolean"
+            every = [text or "" for text in batch.column("text").to_pylist()]
+            for part in _slices(every):
+                texts = every[part]
+                ids = encode_texts(merges, texts)
+                agrees = [a == b for a, b in zip(library.encode(texts, num_threads=1), ids, strict=True)]
+                for found in ids:
+                    found.append(end)
+                decoded = library.decode(ids, num_threads=1)
+                columns = [
+                    batch.column("doc_id")[part.start : part.stop],
+                    [len(found) for found in ids],
+                    [hashlib.sha256(" ".join(map(names.__getitem__, found)).encode()).hexdigest() for found in ids],
+                    [hashlib.sha256(text.encode()).hexdigest() for text in decoded],
+                    agrees,
+                    *([ids, decoded] if with_ids else []),
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)], schema=schema
+                )
+        gc.enable()
+
     chosen = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return chosen.mapInPandas(encoded, schema + (", ids array<int>, decoded string" if with_ids else ""))
+    return chosen.mapInArrow(encoded, from_arrow_schema(schema))
 
 
 def document_pieces(spark: SparkSession, store: str) -> DataFrame:
