@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes the documents that the one before kept. Stages are written as
-Parquet and read again, so a lost executor or a stopped run costs one stage.
+Parquet and read again, so a lost executor costs no more than the stage at hand.
+Every run starts anew, in a folder of its own.
 """
 
 from __future__ import annotations
