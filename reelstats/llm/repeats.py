@@ -14,7 +14,8 @@ of different stretches around the same part are left to compare one by one.
 
 Texts are read in groups. What repeats within a group is known at once, so only
 the first piece of each kind in a group is compared with other groups, and a
-passage that stands in every text makes a row per group.
+passage that stands in every text makes a row per group. Repeats within a group
+are merged into one row for all the words they cover.
 """
 
 from __future__ import annotations
@@ -38,8 +39,9 @@ GROUP_WORDS = 1_000_000
 _CUT = re.compile(r"(?<=\n)|(?<=[.!?])(?= )")
 _PIECES = "doc_id bigint, version int, at int, size int, known boolean, stretch boolean, high bigint, low bigint"
 _word_hash = lru_cache(maxsize=200_000)(xxhash.xxh3_64_intdigest)
-# Odd factors, so that they have an inverse modulo 2**64.
-_FACTORS = (0x9E3779B97F4A7C13, 0xC2B2AE3D27D4EB4B)
+# Odd, so that it has an inverse modulo 2**64.
+_FACTOR = 0x9E3779B97F4A7C13
+_MIX = np.uint64(0xC2B2AE3D27D4EB4B)
 
 
 def units(text: str) -> list[str]:
@@ -50,14 +52,14 @@ def units(text: str) -> list[str]:
 class _Hashes:
     """64-bit hashes of any words in a row, from running sums."""
 
-    def __init__(self, words: np.ndarray, factor: int) -> None:
+    def __init__(self, words: np.ndarray) -> None:
         def powers(of: int) -> np.ndarray:
             steps = np.full(len(words) + 1, of, np.uint64)
             steps[0] = 1
             return np.cumprod(steps, dtype=np.uint64)
 
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(factor)[:-1], dtype=np.uint64)])
-        self.back = powers(pow(factor, -1, 2**64))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(_FACTOR)[:-1], dtype=np.uint64)])
+        self.back = powers(pow(_FACTOR, -1, 2**64))
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.sums[end] - self.sums[start]) * self.back[start]
@@ -84,12 +86,16 @@ class _Group:
         self.text = np.repeat(np.arange(len(rows)), sizes)
         self.words = np.concatenate(words)
         self.ends = np.concatenate([e + first for e, first in zip(ends, self.first, strict=True)])
-        self.hashes = _Hashes(self.words, _FACTORS[0])
+        self.hashes = _Hashes(self.words)
+        self.repeats = np.zeros(len(self.words) + 1, np.int64)
 
-    def units(self) -> pd.DataFrame:
+    def units(self, min_words: int) -> pd.DataFrame:
+        """The units shorter than ``min_words``; stretches cover the others. One
+        hash is enough here, as a chance match never reaches ``min_words``."""
         start = np.concatenate([[0], self.ends[:-1]])
-        start, end = start[self.ends > start], self.ends[self.ends > start]
-        return self.rows(start, end - start, False, self.hashes.of(start, end), _Hashes(self.words, _FACTORS[1]).of(start, end))
+        short = (self.ends > start) & (self.ends - start < min_words)
+        start, end = start[short], self.ends[short]
+        return self.new(start, end - start, False, np.zeros(len(start), np.uint64), self.hashes.of(start, end))
 
     def stretches(self, min_words: int) -> tuple[np.ndarray, ...]:
         """Where each stretch starts and ends (in windows), and the hashes of its
@@ -101,25 +107,40 @@ class _Group:
             return at, at, at.astype(np.uint64), at.astype(np.uint64)
         parts = np.arange(len(self.words) - part + 1)
         parts = self.hashes.of(parts, parts + part)
-        parts = (parts ^ (parts >> np.uint64(32))) * np.uint64(_FACTORS[1])
+        parts = (parts ^ (parts >> np.uint64(32))) * _MIX
         smallest = _smallest(parts, min_words - part + 1)[at]
         edge = np.flatnonzero(np.diff(smallest)) + 1
         first = np.concatenate([[0], edge])
         start, end = at[first], at[np.append(edge, len(at)) - 1] + 1
         return start, end, parts[smallest[first]], self.hashes.of(start, end - 1 + min_words)
 
-    def rows(self, at: np.ndarray, size: np.ndarray | int, stretch: bool, high: np.ndarray, low: np.ndarray) -> pd.DataFrame:
-        """A row per piece; ``known`` ones repeat one of this group."""
+    def new(self, at: np.ndarray, size: np.ndarray, stretch: bool, high: np.ndarray, low: np.ndarray) -> pd.DataFrame:
+        """A row for each piece that repeats none of this group. The others are
+        noted for ``known``."""
         text = self.text[at]
         found = pd.DataFrame({
             "doc_id": self.doc_id[text], "version": self.version[text].astype(np.int32),
-            "at": (at - self.first[text]).astype(np.int32), "size": size, "stretch": stretch,
+            "at": (at - self.first[text]).astype(np.int32), "size": size, "known": False, "stretch": stretch,
             "high": high.view(np.int64), "low": low.view(np.int64),
         })
         again = found.assign(text=text).duplicated(["text", "high", "low"])
-        found["known"] = again | (found.groupby(["high", "low"], sort=False)["doc_id"].transform("min") != found["doc_id"])
-        found.loc[found["known"], ["high", "low"]] = 0
-        return found
+        again |= found.groupby(["high", "low"], sort=False)["doc_id"].transform("min") != found["doc_id"]
+        np.add.at(self.repeats, at[again], 1)
+        np.add.at(self.repeats, (at + size)[again], -1)
+        return found[~again]
+
+    def known(self) -> pd.DataFrame:
+        """A row for all words in a row that lie in repeats noted so far."""
+        text = np.where(np.cumsum(self.repeats[:-1]) > 0, self.text, -1)
+        edge = np.flatnonzero(np.diff(text, prepend=-1, append=-1))
+        start, end = edge[:-1], edge[1:]
+        start, end = start[text[start] >= 0], end[text[start] >= 0]
+        text = self.text[start]
+        return pd.DataFrame({
+            "doc_id": self.doc_id[text], "version": self.version[text].astype(np.int32),
+            "at": (start - self.first[text]).astype(np.int32), "size": end - start, "known": True, "stretch": False,
+            "high": 0, "low": 0,
+        })
 
 
 def _groups(batch: pd.DataFrame) -> Iterator[_Group]:
@@ -146,9 +167,10 @@ def _pieces(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.Data
     """The units and the stretches of each text."""
     for batch in batches:
         for group in _groups(batch):
-            yield group.units()
+            yield group.units(min_words)
             start, end, part, whole = group.stretches(min_words)
-            yield group.rows(start, end - start - 1 + min_words, True, part, whole)
+            yield group.new(start, end - start - 1 + min_words, True, part, whole)
+            yield group.known()
 
 
 def _windows(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
@@ -160,7 +182,9 @@ def _windows(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.Dat
             chosen = np.isin(whole.view(np.int64), wanted)
             start, size, part = start[chosen], (end - start)[chosen], part[chosen]
             at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-            yield group.rows(at, min_words, True, np.repeat(part, size), group.hashes.of(at, at + min_words))
+            sizes = np.full(len(at), min_words)
+            yield group.new(at, sizes, True, np.repeat(part, size), group.hashes.of(at, at + min_words))
+            yield group.known()
 
 
 def _seen_before(pieces: DataFrame) -> DataFrame:
