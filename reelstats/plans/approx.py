@@ -76,14 +76,11 @@ def stratified_rating_sample(
     """user_id, movie_id, rating, ts: each counted rating kept independently
     with probability ``fraction``.
 
-    A hash of the seed, the row and its copy number (for exact repeats) decides,
-    so the same seed and rows give the same sample however the input is split.
+    A hash of the seed, the row's file and its place there decides, so the sample
+    needs no shuffle, treats exact repeats as rows of their own, and is the same
+    however the files are split among tasks.
     """
-    row = ["user_id", "movie_id", "rating", "ts"]
-    counted = counted_ratings(tables.ratings(spark, store), "user_id").groupBy(row).agg(F.count("*").alias("_n"))
+    place = ["_metadata.file_name", "_metadata.row_index"]
     steps = 1_000_000_007
-    drawn = F.filter(
-        F.sequence(F.lit(1), F.col("_n").cast("int")),
-        lambda copy: F.pmod(F.xxhash64(F.lit(seed), *row, copy), F.lit(steps)) < int(fraction * steps),
-    )
-    return counted.select(*row, F.explode(drawn).alias("_copy")).drop("_copy")
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(steps)) < int(fraction * steps)
+    return counted_ratings(tables.ratings(spark, store).where(drawn), "user_id").select("user_id", "movie_id", "rating", "ts")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reelstats.functions.tags import with_normalized_tag
 from reelstats.functions.time import in_calendar_range, utc_year
@@ -39,6 +40,26 @@ def top_tags_per_movie(spark: SparkSession, store: str, k: int = 3) -> DataFrame
     return top_n(uses, k, ["movie_id"], [F.desc("uses")])
 
 
+def user_tag_vocabulary(spark: SparkSession, store: str, favourites: int = 3) -> DataFrame:
+    """user_id, uses, tags, top3_share: per user, the counted tag rows, the distinct
+    tags, and the share of the rows that falls on the ``favourites`` most used tags.
+
+    Tags that a user has used equally often are counted together before they are
+    ordered, so a bulk tagger's vocabulary is never sorted in one task.
+    """
+    uses = normalized_tags(spark, store).groupBy("user_id", "tag").agg(F.count("*").alias("_uses"))
+    levels = uses.groupBy("user_id", "_uses").agg(F.count("*").alias("_tags"))
+    more_used = Window.partitionBy("user_id").orderBy(F.desc("_uses")).rowsBetween(Window.unboundedPreceding, -1)
+    places = F.lit(favourites) - F.coalesce(F.sum("_tags").over(more_used), F.lit(0))
+    taken = levels.withColumn("_taken", F.least("_tags", F.greatest(places, F.lit(0))))
+    total = F.sum(F.col("_uses") * F.col("_tags"))
+    return taken.groupBy("user_id").agg(
+        total.alias("uses"),
+        F.sum("_tags").alias("tags"),
+        (F.sum(F.col("_uses") * F.col("_taken")) / total).alias("top3_share"),
+    )
+
+
 def tag_trends_by_year(spark: SparkSession, store: str, k: int = 10) -> DataFrame:
     """year, tag, uses, rank: each UTC year's ``k`` most used tags, ties kept."""
     uses = (

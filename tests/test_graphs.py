@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -126,6 +127,9 @@ def test_sketches_within_bounds(spark, data_root, store_name):
     assert sorted(map(tuple, sample.collect())) == sorted(
         map(tuple, approx.stratified_rating_sample(spark, store).collect())
     )
+    assert "Exchange" not in sample._jdf.queryExecution().executedPlan().toString()
+    rows, drawn = (Counter(map(repr, map(tuple, df.collect()))) for df in (ratings, sample))
+    assert drawn <= rows
 
 
 def test_heavy_hitters_are_exact(spark, odd):

@@ -9,6 +9,7 @@ import pytest
 
 from reelstats.plans import (
     activity,
+    campaigns,
     catalog_stats,
     core,
     ingest,
@@ -65,6 +66,8 @@ JOBS = {
     "ratings_by_release_decade": catalog_stats.ratings_by_release_decade,
     "rating_delay_years": catalog_stats.rating_delay_years,
     "tag_normalized_counts": tag_stats.tag_normalized_counts,
+    "user_tag_vocabulary": tag_stats.user_tag_vocabulary,
+    "rating_campaign_weeks": campaigns.rating_campaign_weeks,
     "top_tags_per_movie": tag_stats.top_tags_per_movie,
     "tag_trends_by_year": tag_stats.tag_trends_by_year,
     "tag_genre_association": tag_stats.tag_genre_association,
