@@ -5,13 +5,17 @@ Running totals live in Spark's checkpointed state store. Streams that
 publish updates do so from ``foreachBatch`` into folders keyed by the
 micro-batch id, written in overwrite mode: when a batch is replayed after a
 restart it rewrites the same folder with the same rows, so nothing is
-counted twice. The current table is the latest published row per key.
+counted twice. The current table is the latest published row per key. Every
+``COMPACT_EVERY`` batches that table is saved as a whole, and readers start from
+there, so what they read does not grow with the age of the stream. Folders of
+earlier batches are then no longer read and can be deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,10 +23,16 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.operators.catalog import titled_movies
 from reelstats.operators.events import counted_ratings, counted_tags
 from reelstats.plans import reports
-from reelstats.sources import exports, tables
+from reelstats.sources import exports, tables, versions
 from reelstats.streaming.ingest import export_lines
 
 BATCH = "batch_id"
+# Batches after which the current table is saved as a whole.
+COMPACT_EVERY = 20
+
+STATS = "movie_id BIGINT, year INT, rating_sum DOUBLE, num BIGINT"
+ACTIVITY = "movie_id BIGINT, year INT, tot BIGINT"
+LISTS = "year INT, movies ARRAY<STRUCT<tot: BIGINT, title: STRING>>"
 
 
 def event_stream(
@@ -55,18 +65,41 @@ def _run(
     return writer.start()
 
 
-def _publish_to(path: str) -> Callable[[DataFrame, int], None]:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
-
-    return publish
-
-
 def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key from the greatest batch id that published it."""
+    """The row of each key from the greatest batch id that published it, with that
+    batch id."""
     values = [c for c in changes.columns if c not in keys and c != BATCH]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_row"), F.max(BATCH).alias(BATCH))
+    return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values], BATCH)
+
+
+def published_rows(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The table last saved as a whole and all rows published since, with their
+    batch ids; no rows if no batch has been published yet."""
+    schema = f"{schema}, {BATCH} BIGINT"
+    try:
+        changes = spark.read.schema(schema).parquet(f"{output}/changes")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    version = versions.current_version(spark, f"{output}/compacted")
+    if version is None:
+        return changes
+    compacted = spark.read.schema(schema).parquet(versions.version_path(f"{output}/compacted", version))
+    through = compacted.agg(F.max(BATCH)).first()[0]
+    return compacted if through is None else compacted.unionByName(changes.where(F.col(BATCH) > through))
+
+
+def publish_rows(
+    batch: DataFrame, batch_id: int, output: str, schema: str, keys: list[str], by: tuple[str, ...] = ()
+) -> None:
+    """Publish the rows that a batch changed, in folders per value of ``by``."""
+    batch.write.mode("overwrite").partitionBy(*by).parquet(f"{output}/changes/{BATCH}={batch_id}")
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        current = latest_rows(published_rows(batch.sparkSession, output, schema), keys)
+        # In order, so that readers can skip files by key.
+        versions.write_version(current.sort(*keys), f"{output}/compacted")
 
 
 # Running rating stats -------------------------------------------------------
@@ -91,12 +124,16 @@ def start_rating_stats(
     totals = events.groupBy("movie_id", "year").agg(
         F.sum("rating").alias("rating_sum"), F.count("*").alias("num")
     )
-    return _run(totals, _publish_to(output), checkpoint, "update", available_now, every)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_rows(batch, batch_id, output, STATS, ["year", "movie_id"])
+
+    return _run(totals, publish, checkpoint, "update", available_now, every)
 
 
 def read_rating_stats(spark: SparkSession, output: str) -> DataFrame:
     """movie_id, year, rating_sum, num as last published."""
-    changes = spark.read.parquet(output)
+    changes = published_rows(spark, output, STATS)
     return latest_rows(changes, ["movie_id", "year"]).select("movie_id", "year", "rating_sum", "num")
 
 
@@ -140,13 +177,8 @@ def start_top_movies(
         # The touched years: at most one per calendar year, a short list that
         # prunes the activity folders to read.
         touched_years = [r.year for r in years.collect()]
-        if not touched_years:  # no counted row arrived
-            return
-        updates = batch.withColumn(BATCH, F.lit(batch_id))
-        updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "year", BATCH
-        ).parquet(f"{output}/activity")
-        history = spark.read.parquet(f"{output}/activity").where(F.col("year").isin(touched_years))
+        publish_rows(batch, batch_id, f"{output}/activity", ACTIVITY, ["year", "movie_id"], by=("year",))
+        history = published_rows(spark, f"{output}/activity", ACTIVITY).where(F.col("year").isin(touched_years))
         current = latest_rows(history, ["movie_id", "year"])
         top = reports.top_n_rows(current, n, reports.KEEP)
         lists = reports.nest_by_year(reports.titled_entries(top, titles))
@@ -158,7 +190,7 @@ def start_top_movies(
                 "movies", F.array().cast("array<struct<tot:bigint,title:string>>")
             ).alias("movies"),
         )
-        touched.write.mode("overwrite").parquet(f"{output}/lists/{BATCH}={batch_id}")
+        publish_rows(touched, batch_id, f"{output}/lists", LISTS, ["year"])
 
     return _run(counts, publish, checkpoint, "update", available_now, every)
 
@@ -166,7 +198,7 @@ def start_top_movies(
 def read_top_movies(spark: SparkSession, output: str) -> DataFrame:
     """year, movies: each year's latest published list; years without entries
     are absent."""
-    lists = latest_rows(spark.read.parquet(f"{output}/lists"), ["year"])
+    lists = latest_rows(published_rows(spark, f"{output}/lists", LISTS), ["year"])
     return lists.where(F.size("movies") > 0).select("year", "movies").orderBy("year")
 
 

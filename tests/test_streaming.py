@@ -55,7 +55,9 @@ def test_ingest_stream_survives_restart(spark, scratch_dir):
     assert bad.count() == 4 * 3  # header, blank line, bad movie id in each file
 
 
-def test_rating_stats_stream_counts_each_row_once(spark, scratch_dir):
+def test_rating_stats_stream_counts_each_row_once(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
+    assert state.read_rating_stats(spark, f"{scratch_dir}/out").isEmpty()
     rows = [(u, u % 5, float(u % 10) / 2 + 0.5, 800000000 + (u * 7919) % 600000000) for u in range(600)]
     rows += rows[:50]  # exact repeats count again
     rows += [(1, 1, float("nan"), 900000000), (1, None, 4.0, 900000000), (1, 2, 4.0, None)]
@@ -68,6 +70,49 @@ def test_rating_stats_stream_counts_each_row_once(spark, scratch_dir):
         ).awaitTermination()
     got = state.read_rating_stats(spark, f"{scratch_dir}/out")
     assert _rows(got) == _rows(rating_stats(counted_ratings(df)))
+    # The first two batches are read from the table saved after them.
+    read = spark.read.parquet(f"{scratch_dir}/out/changes").groupBy("batch_id").count()
+    assert {r.batch_id for r in read.collect()} == {0, 1, 2}
+    saved = spark.read.parquet(f"{scratch_dir}/out/compacted/v=1")
+    rest = spark.read.parquet(f"{scratch_dir}/out/changes/batch_id=2")
+    assert state.published_rows(spark, f"{scratch_dir}/out", state.STATS).count() == saved.count() + rest.count()
+
+
+def test_top_movies_stream_without_counted_rows(spark, scratch_dir):
+    catalog = spark.createDataFrame([(1, "A", "Drama")], "movie_id BIGINT, title STRING, genres STRING")
+    assert state.read_top_movies(spark, f"{scratch_dir}/out").isEmpty()
+    rows = [([(1, None, 4.0, 900000000)], []), ([(1, 1, 4.0, 900000000)], [(1, 900000000)])]
+    for ratings, found in rows:
+        _land(spark.createDataFrame(ratings, "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT"), f"{scratch_dir}/r")
+        os.makedirs(f"{scratch_dir}/t", exist_ok=True)
+        state.start_top_movies(
+            spark, f"{scratch_dir}/r", f"{scratch_dir}/t", catalog, f"{scratch_dir}/out",
+            f"{scratch_dir}/ck", files_per_batch=1, available_now=True,
+        ).awaitTermination()
+        assert state.read_top_movies(spark, f"{scratch_dir}/out").count() == len(found)
+
+
+def test_daily_activity_waits_for_the_slower_input(spark, scratch_dir):
+    start = 10_000 * 86400
+    # Day of each event by file: ratings run ahead of tags.
+    rated = [[0, 0, 1, 3], [4, 6, 8], [9, 12], [20]]
+    tagged = [[0, 0], [0, 1], [1, 2, 2], [5, 5]]
+    for files, folder, columns in (
+        (rated, "r", "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT"),
+        (tagged, "t", "user_id BIGINT, movie_id BIGINT, tag STRING, ts BIGINT"),
+    ):
+        for days in files:
+            value = 4.0 if folder == "r" else "t"
+            _land(spark.createDataFrame([(1, 1, value, start + day * 86400) for day in days], columns), f"{scratch_dir}/{folder}")
+    for _ in range(2):  # the second run closes what the last files let pass
+        state.start_daily_activity(
+            spark, f"{scratch_dir}/r", f"{scratch_dir}/t", f"{scratch_dir}/out", f"{scratch_dir}/ck",
+            files_per_batch=1, available_now=True,
+        ).awaitTermination()
+    got = {(r.day.toordinal() - 719163 - 10_000): (r.ratings, r.tags) for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
+    # Tags have reached day 5, so with a day to spare every day up to 3 is closed.
+    every = {day: (sum(rated, []).count(day), sum(tagged, []).count(day)) for day in range(4)}
+    assert got == every
 
 
 def test_catalog_upsert_ignores_arrival_order(spark, scratch_dir):
@@ -97,7 +142,8 @@ def test_catalog_upsert_ignores_arrival_order(spark, scratch_dir):
         assert quarantined.count() == 4  # three headers and one bad line
 
 
-def test_top_movies_stream_matches_batch(spark, scratch_dir):
+def test_top_movies_stream_matches_batch(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(state, "COMPACT_EVERY", 1)
     rng = random.Random(5)
     ratings = [(rng.randrange(50), rng.randrange(12), 4.0, rng.randrange(820000000, 1000000000)) for _ in range(800)]
     tags = [(rng.randrange(50), rng.randrange(14), "t", rng.randrange(820000000, 1000000000)) for _ in range(300)]
