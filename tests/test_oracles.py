@@ -14,6 +14,7 @@ from reelstats.plans import (
     core,
     ingest,
     models,
+    profiles,
     quality,
     rating_history,
     reference_sql,
@@ -66,6 +67,7 @@ JOBS = {
     "ratings_by_release_decade": catalog_stats.ratings_by_release_decade,
     "rating_delay_years": catalog_stats.rating_delay_years,
     "tag_normalized_counts": tag_stats.tag_normalized_counts,
+    "movie_profiles": profiles.movie_profiles,
     "user_tag_vocabulary": tag_stats.user_tag_vocabulary,
     "rating_campaign_weeks": campaigns.rating_campaign_weeks,
     "top_tags_per_movie": tag_stats.top_tags_per_movie,
