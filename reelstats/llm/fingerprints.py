@@ -17,6 +17,11 @@ from reelstats.llm.words import let, split_words, window_hashes
 SCALE = 3
 
 
+def _below(fingerprint: str | Column, scale: int) -> Column:
+    """The hashes below the fraction, which every text that holds them keeps."""
+    return F.filter(fingerprint, lambda h: F.shiftrightunsigned(h, 64 - scale) == 0)
+
+
 def sketch(text: str | Column, scale: int = SCALE) -> Column:
     """The kept hashes of a text, sorted and distinct.
 
@@ -27,10 +32,11 @@ def sketch(text: str | Column, scale: int = SCALE) -> Column:
     text = F.col(text) if isinstance(text, str) else text
 
     def kept(hashes: Column) -> Column:
-        low = F.filter(hashes, lambda h: F.shiftrightunsigned(h, 64 - scale) == 0)
-        return let(low, lambda found: F.when(F.size(found) > 0, F.sort_array(F.array_distinct(found))).otherwise(
-            F.slice(F.sort_array(hashes), 1, 1)
-        ))
+        smallest = F.slice(F.sort_array(hashes), 1, 1)
+        return let(
+            _below(hashes, scale),
+            lambda low: F.when(F.size(low) > 0, F.sort_array(F.array_distinct(low))).otherwise(smallest),
+        )
 
     hashes = let(
         split_words(F.lower(text)),
@@ -52,14 +58,17 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     return let(common, lambda n: F.coalesce(F.try_divide(n, F.size(a) + F.size(b) - n), F.lit(1.0)).cast("double"))
 
 
-def containment(part: str | Column, whole: str | Column) -> Column:
+def containment(part: str | Column, whole: str | Column, scale: int = SCALE) -> Column:
     """Estimated share of ``part`` found in ``whole``, 0 to 1; an empty part is
-    contained in everything."""
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part)), F.lit(1.0)).cast("double")
+    contained in everything. Null where the part is too short to tell: it has no
+    hash below the fraction, so a longer text need not keep the one it has."""
+    share = let(_below(part, scale), lambda low: F.try_divide(F.size(F.array_intersect(low, whole)), F.size(low)))
+    return F.when(F.size(part) == 0, 1.0).otherwise(share).cast("double")
 
 
-def merged(fingerprints: DataFrame, by: str, fingerprint: str = "fingerprint") -> DataFrame:
-    """One fingerprint per value of ``by``: the union of its documents'. The
+def merged(fingerprints: DataFrame, by: str, fingerprint: str = "fingerprint", scale: int = SCALE) -> DataFrame:
+    """One fingerprint per value of ``by``: the union of its documents', without
+    hashes that short texts keep though they lie above the fraction. The
     result has one row per hash (``by``, hash), so a large collection is never
     gathered in one row."""
-    return fingerprints.select(by, F.explode(fingerprint).alias("hash")).distinct()
+    return fingerprints.select(by, F.explode(_below(fingerprint, scale)).alias("hash")).distinct()

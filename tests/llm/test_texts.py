@@ -106,6 +106,18 @@ def test_fingerprints_estimate_shares(spark):
     assert [sizes[i] for i in (1, 2, 3)] == [0, 0, 0] and all(sizes[i] for i in sizes if i > 3)
 
 
+def test_short_passages_are_contained_or_too_short_to_tell(spark):
+    words = [f"word{i}" for i in range(1400)]
+    rows = [(i, " ".join(words[i * 14 : i * 14 + 14]), " ".join(words)) for i in range(100)]
+    docs = spark.createDataFrame([*rows, (100, "", " ".join(words))], "doc_id long, passage string, book string")
+    prints = docs.select("doc_id", fingerprints.sketch("passage").alias("part"), fingerprints.sketch("book").alias("book"))
+    found = {r[0]: r[1] for r in prints.select("doc_id", fingerprints.containment("part", "book")).collect()}
+    assert set(found.values()) == {1.0, None} and found[100] == 1.0
+    merged = fingerprints.merged(prints.withColumn("all", F.lit(1)), "all", "part")
+    kept = prints.select(F.explode("book").alias("hash")).distinct()
+    assert merged.join(kept, "hash", "left_anti").isEmpty()
+
+
 def test_repeats_are_cut_and_spans_restore_them(spark):
     passage = "One two three four. Five six seven eight nine. Ten eleven."
     texts = {1: f"Intro here.\n{passage}\nEnd.", 2: f"Else. {passage.upper()} More.", 3: "End.", 4: None, 5: ""}
