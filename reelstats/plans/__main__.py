@@ -29,6 +29,9 @@ MODULES = (
     "tag_stats",
     "rating_history",
     "unify",
+    "changes",
+    "campaigns",
+    "profiles",
     "segments",
     "approx",
     "graphs",
