@@ -191,3 +191,16 @@ def test_sessions_stream_emits_closed_sessions_once(spark, scratch_dir):
         (2, base, base, 1),
         (2, base + 2000, base + 2000, 1),
     ]
+
+
+def test_state_is_kept_on_disk(spark, scratch_dir):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    df = spark.createDataFrame([(1, 1, 4.0, 900000000)], "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT")
+    _land(df, f"{scratch_dir}/in")
+    for name, start in (("stats", state.start_rating_stats), ("sessions", state.start_user_sessions)):
+        query = start(spark, f"{scratch_dir}/in", f"{scratch_dir}/{name}", f"{scratch_dir}/{name}_ck", available_now=True)
+        query.awaitTermination()
+        stores = [s for p in query.recentProgress for s in p.stateOperators]
+        assert stores and all("rocksdbPutCount" in s.customMetrics for s in stores)
+    assert spark.conf.get(setting) == before
