@@ -11,29 +11,42 @@ from reelstats.operators.events import counted_ratings, not_nan
 from reelstats.sources import tables
 
 
-def with_earlier_ratings(ratings: DataFrame, key: str, name: str) -> DataFrame:
+# Keys with more ratings than this are cut into days.
+LARGE_KEY = 100_000
+
+
+def with_earlier_ratings(rows: DataFrame, key: str, name: str, ratings: DataFrame) -> DataFrame:
     """Add ``<name>_ratings_before`` and ``<name>_avg_before``: how many rows of
-    the same ``key`` have a smaller ts, and the mean of their ratings.
+    the same ``key`` have a smaller ts, and the mean of their ratings. ``rows`` are
+    the ``ratings``, maybe with more columns. Rows without a key are left out.
 
-    Rows meet by key and day only. A small table of daily totals gives each day
-    what came before it, and a running sum inside the day does the rest, so no
-    task holds all ratings of a popular movie. Rows without a key are left out.
+    A running sum over the key's rows gives both. Keys with more than LARGE_KEY
+    ratings are summed day by day instead, and a small table of their daily totals
+    gives each day what came before it, so no task holds all ratings of a popular
+    movie.
     """
-    dated = ratings.withColumn("_day", F.floor(F.col("ts") / SECONDS_PER_DAY))
+    # At most one key for every LARGE_KEY rows.
+    large = F.broadcast(
+        ratings.groupBy(key).agg(F.count("*").alias("_size")).where(F.col("_size") > LARGE_KEY).select(key, F.lit(True).alias("_large"))
+    )
+    day = F.floor(F.col("ts") / SECONDS_PER_DAY)
     earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = (
-        dated.groupBy(key, "_day").agg(F.count("*").alias("_n"), F.sum("rating").alias("_sum"))
+        ratings.join(large, key).groupBy(key, day.alias("_day")).agg(F.count("*").alias("_n"), F.sum("rating").alias("_sum"))
         .select(key, "_day", F.sum("_n").over(earlier_days).alias("_n"), F.sum("_sum").over(earlier_days).alias("_sum"))
     )
     # Up to one second earlier: equal times are not before each other.
-    earlier_today = Window.partitionBy(key, "_day").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
-    count = F.coalesce("_n", F.lit(0)) + F.col("_n_today")
-    total = F.coalesce("_sum", F.lit(0.0)) + F.coalesce("_sum_today", F.lit(0.0))
+    earlier = Window.partitionBy(key, "_day").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    count = F.coalesce("_n", F.lit(0)) + F.col("_n_here")
+    total = F.coalesce("_sum", F.lit(0.0)) + F.coalesce("_sum_here", F.lit(0.0))
     return (
-        dated.withColumn("_n_today", F.count("*").over(earlier_today))
-        .withColumn("_sum_today", F.sum("rating").over(earlier_today))
-        .join(days, [key, "_day"])
-        .select(*ratings.columns, count.alias(f"{name}_ratings_before"), F.when(count > 0, total / count).alias(f"{name}_avg_before"))
+        rows.where(F.col(key).isNotNull())
+        .join(large, key, "left")
+        .withColumn("_day", F.when(F.col("_large"), day))
+        .withColumn("_n_here", F.count("*").over(earlier))
+        .withColumn("_sum_here", F.sum("rating").over(earlier))
+        .join(days, [key, "_day"], "left")
+        .select(*rows.columns, count.alias(f"{name}_ratings_before"), F.when(count > 0, total / count).alias(f"{name}_avg_before"))
     )
 
 
@@ -44,7 +57,8 @@ def rating_vs_earlier_ratings(spark: SparkSession, store: str) -> DataFrame:
     user_avg_before."""
     finite = not_nan("rating") & (F.abs("rating") < float("inf"))
     ratings = counted_ratings(tables.ratings(spark, store), "user_id").where(finite).drop("year")
-    return with_earlier_ratings(with_earlier_ratings(ratings, "movie_id", "movie"), "user_id", "user")
+    with_movies = with_earlier_ratings(ratings, "movie_id", "movie", ratings)
+    return with_earlier_ratings(with_movies, "user_id", "user", ratings)
 
 
 def movie_rating_quantiles(spark: SparkSession, store: str) -> DataFrame:
