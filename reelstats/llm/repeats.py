@@ -26,19 +26,24 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.window import Window
 
 from reelstats.sources import tables, workspace
 
 MIN_WORDS = 40
 # Words that are hashed together, which bounds the memory of a task.
-GROUP_WORDS = 1_000_000
+GROUP_WORDS = 125_000
 _CUT = re.compile(r"(?<=\n)|(?<=[.!?])(?= )")
-_PIECES = "doc_id bigint, version int, at int, size int, known boolean, stretch boolean, high bigint, low bigint"
-_word_hash = lru_cache(maxsize=200_000)(xxhash.xxh3_64_intdigest)
+_PIECES = pa.schema({
+    "doc_id": pa.int64(), "version": pa.int32(), "at": pa.int32(), "size": pa.int32(),
+    "known": pa.bool_(), "stretch": pa.bool_(), "high": pa.int64(), "low": pa.int64(),
+})
+_word_hash = lru_cache(maxsize=20_000)(xxhash.xxh3_64_intdigest)
 # Odd, so that it has an inverse modulo 2**64.
 _FACTOR = 0x9E3779B97F4A7C13
 _MIX = np.uint64(0xC2B2AE3D27D4EB4B)
@@ -143,16 +148,17 @@ class _Group:
         })
 
 
-def _groups(batch: pd.DataFrame) -> Iterator[_Group]:
+def _groups(batch: pa.RecordBatch) -> Iterator[_Group]:
     rows, words, ends, size = [], [], [], 0
+    # One text at a time becomes a Python string, not the whole batch.
     for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"], strict=True):
         found, end = [], []
-        for unit in units(text.lower()):
+        for unit in units(text.as_py().lower()):
             found += unit.split()
             end.append(len(found))
         if not found:
             continue
-        rows.append((doc_id, version))
+        rows.append((doc_id.as_py(), version.as_py()))
         words.append(np.fromiter(map(_word_hash, found), np.uint64, len(found)))
         ends.append(np.array(end))
         size += len(found)
@@ -163,28 +169,32 @@ def _groups(batch: pd.DataFrame) -> Iterator[_Group]:
         yield _Group(rows, words, ends)
 
 
-def _pieces(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+def _rows(found: pd.DataFrame) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pandas(found, _PIECES, preserve_index=False)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """The units and the stretches of each text."""
     for batch in batches:
         for group in _groups(batch):
-            yield group.units(min_words)
+            yield _rows(group.units(min_words))
             start, end, part, whole = group.stretches(min_words)
-            yield group.new(start, end - start - 1 + min_words, True, part, whole)
-            yield group.known()
+            yield _rows(group.new(start, end - start - 1 + min_words, True, part, whole))
+            yield _rows(group.known())
 
 
-def _windows(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+def _windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """The windows of the stretches whose hashes are listed in ``wanted``."""
     for batch in batches:
-        wanted = np.concatenate([np.zeros(0, np.int64), *batch["wanted"]])
+        wanted = batch["wanted"].flatten().to_numpy()
         for group in _groups(batch):
             start, end, part, whole = group.stretches(min_words)
             chosen = np.isin(whole.view(np.int64), wanted)
             start, size, part = start[chosen], (end - start)[chosen], part[chosen]
             at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
             sizes = np.full(len(at), min_words)
-            yield group.new(at, sizes, True, np.repeat(part, size), group.hashes.of(at, at + min_words))
-            yield group.known()
+            yield _rows(group.new(at, sizes, True, np.repeat(part, size), group.hashes.of(at, at + min_words)))
+            yield _rows(group.known())
 
 
 def _seen_before(pieces: DataFrame) -> DataFrame:
@@ -196,14 +206,15 @@ def _seen_before(pieces: DataFrame) -> DataFrame:
 
 def cut_text(text: str | None, repeated: np.ndarray | None, min_words: int) -> tuple[str | None, list[dict]]:
     """The text without its repeated passages, and the removed spans (start and
-    length in characters of the original). ``repeated`` holds places in words, as
-    (at, size)."""
+    length in characters of the original). ``repeated`` holds places in words, each as
+    where it starts and its size."""
     if text is None or repeated is None:
         return text, []
     words = [found.span() for found in re.finditer(r"\S+", text)]
     change = np.zeros(len(words) + 1, np.int64)
-    np.add.at(change, [piece["at"] for piece in repeated], 1)
-    np.add.at(change, [piece["at"] + piece["size"] for piece in repeated], -1)
+    at, size = np.reshape(repeated, (-1, 2)).T
+    np.add.at(change, at, 1)
+    np.add.at(change, at + size, -1)
     edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(change) > 0, [0]]).astype(np.int8)))
     kept, spans, done = [], [], 0
     for first, end in edges.reshape(-1, 2).tolist():
@@ -239,7 +250,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     texts = rows.select("doc_id", "version", "row.text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     folder = workspace.new_run_folder(spark, "repeats")
-    texts.mapInPandas(lambda batches: _pieces(batches, min_words), _PIECES).write.parquet(f"{folder}/pieces")
+    columns = from_arrow_schema(_PIECES)
+    texts.mapInArrow(lambda batches: _pieces(batches, min_words), columns).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
     # Stretches around the same part that differ may still share windows. One
@@ -248,14 +260,14 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     stretches = new.groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"))
     mixed = new.groupBy("high").agg(F.min("low").alias("a"), F.max("low").alias("b")).where("a != b")
     wanted = stretches.join(mixed, "high", "left_semi").groupBy("doc_id").agg(F.collect_set("low").alias("wanted"))
-    texts.join(wanted, "doc_id").mapInPandas(
-        lambda batches: _windows(batches, min_words), _PIECES
+    texts.join(wanted, "doc_id").mapInArrow(
+        lambda batches: _windows(batches, min_words), columns
     ).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
 
     repeated = (
         _seen_before(pieces).unionByName(_seen_before(windows))
-        .groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "size")).alias("pieces"))
+        .groupBy("doc_id", "version").agg(F.flatten(F.collect_list(F.array("at", "size"))).alias("pieces"))
     )
 
     @F.pandas_udf("text string, removed_spans array<struct<start: int, length: int>>")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reelstats.llm import fingerprints, licenses, pieces, quality, repeats, sharding, toxicity
@@ -129,6 +131,19 @@ def test_repeats_are_cut_and_spans_restore_them(spark):
     assert texts[2][span.start : span.start + span.length].strip() == passage.upper()
 
 
+def test_search_for_repeats_holds_few_words_at_a_time():
+    texts = [" ".join(f"w{i * 1000 + j}" for j in range(1000)) for i in range(600)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(600), "version": [0] * 600, "text": texts})
+    tracemalloc.start()
+    try:
+        rows = sum(found.num_rows for found in repeats._pieces(iter([batch]), 40))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows > 600
+    assert peak < 40e6
+
+
 def test_repeats_are_cut_wherever_they_start_and_end(spark):
     draw = random.Random(5)
     new = iter(range(10**6))
