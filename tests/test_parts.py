@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.plans import graphs
+from reelstats.operators import events
+from reelstats.plans import catalog_stats, graphs
 
 RATINGS = 2000
 
@@ -25,6 +26,18 @@ def store(spark, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        catalog_stats.user_genre_affinity,
+    ],
+)
+def test_larger_tables_are_dealt_into_more_parts(spark, store, monkeypatch, query):
+    monkeypatch.setattr(events, "PART_ROWS", 50)
+    plan = query(spark, store)._jdf.queryExecution().executedPlan().toString()
+    assert f", {1 + RATINGS // 50}), REPARTITION_BY_NUM" in plan
+
+
 def test_pagerank_settles_in_few_rounds(spark, store, monkeypatch):
     saves = []
 
