@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from reelstats.functions.time import in_calendar_range, utc_day, utc_month
 from reelstats.operators.aggregates import activity, rating_stats, tag_counts
-from reelstats.operators.events import HALF_STARS, counted_ratings, counted_tags
+from reelstats.operators.events import HALF_STARS, counted_ratings, counted_tags, dealt
 from reelstats.operators.ranking import top_n
 from reelstats.sources import tables
 
@@ -273,13 +273,16 @@ def sliding_trending_movies(
     sliding by a day, the ``k`` most rated movies, ties kept.
 
     Ratings are counted per movie and day first; each daily count then
-    feeds the ``days`` windows that contain its day.
+    feeds the ``days`` windows that contain its day. A movie's daily counts,
+    one row per day at most, go to one task, so the copies for the windows
+    are summed and ranked there and only the best are sent on.
     """
-    counted = counted_ratings(tables.ratings(spark, store))
-    daily = counted.groupBy("movie_id", utc_day("ts").alias("day")).agg(
+    ratings = tables.ratings(spark, store)
+    counted = counted_ratings(ratings).select("movie_id", utc_day("ts").alias("day"))
+    daily = dealt(counted, ratings, "movie_id", "day").groupBy("movie_id", "day").agg(
         F.count("*").alias("_n")
     )
-    spread = daily.select(
+    spread = dealt(daily, ratings, "movie_id").select(
         "movie_id",
         "_n",
         F.explode(F.sequence(F.date_sub("day", days - 1), F.col("day"))).alias("window_start"),

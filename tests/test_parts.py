@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators import events
-from reelstats.plans import catalog_stats, graphs
+from reelstats.plans import activity, catalog_stats, graphs
 
 RATINGS = 2000
 
@@ -30,6 +30,7 @@ def store(spark, tmp_path_factory) -> str:
     "query",
     [
         catalog_stats.user_genre_affinity,
+        activity.sliding_trending_movies,
     ],
 )
 def test_larger_tables_are_dealt_into_more_parts(spark, store, monkeypatch, query):
