@@ -219,7 +219,8 @@ def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     gap = F.lit(gap_seconds)
     blocked = events.select(
         "user_id", "ts", F.floor(F.col("ts") / SESSION_BLOCK_SECONDS).alias("_block")
-    ).repartition("user_id", "_block")
+    )
+    blocked = dealt(blocked, events, "user_id", "_block")
     per_second = blocked.groupBy("user_id", "_block", "ts").agg(F.count("*").alias("_n"))
 
     in_block = Window.partitionBy("user_id", "_block").orderBy("ts")

@@ -31,6 +31,7 @@ def store(spark, tmp_path_factory) -> str:
     [
         catalog_stats.user_genre_affinity,
         activity.sliding_trending_movies,
+        activity.user_rating_sessions,
     ],
 )
 def test_larger_tables_are_dealt_into_more_parts(spark, store, monkeypatch, query):
