@@ -61,16 +61,16 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     Among rows with user, movie, rating and time present and the time in
     range, a (user_id, movie_id) pair keeps the row with the greatest ts; on
     equal ts the greatest rating, NaN above all (Spark orders NaN last).
-    Exact repeats collapse. The max over a (ts, rating) struct is a plain
-    aggregate, so Spark combines map-side before the shuffle.
+    Exact repeats collapse.
     """
+    usable = ratings.where(
+        F.col("user_id").isNotNull()
+        & F.col("movie_id").isNotNull()
+        & F.col("rating").isNotNull()
+        & in_calendar_range("ts")
+    ).select("user_id", "movie_id", "rating", "ts")
     latest = (
-        ratings.where(
-            F.col("user_id").isNotNull()
-            & F.col("movie_id").isNotNull()
-            & F.col("rating").isNotNull()
-            & in_calendar_range("ts")
-        )
+        dealt(usable, ratings, "user_id", "movie_id")
         .groupBy("user_id", "movie_id")
         .agg(F.max(F.struct("ts", "rating")).alias("_latest"))
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators import events
-from reelstats.plans import activity, catalog_stats, graphs
+from reelstats.plans import activity, catalog_stats, graphs, models
 
 RATINGS = 2000
 
@@ -32,6 +32,7 @@ def store(spark, tmp_path_factory) -> str:
         catalog_stats.user_genre_affinity,
         activity.sliding_trending_movies,
         activity.user_rating_sessions,
+        models.baseline_rating_biases,
     ],
 )
 def test_larger_tables_are_dealt_into_more_parts(spark, store, monkeypatch, query):
@@ -40,6 +41,13 @@ def test_larger_tables_are_dealt_into_more_parts(spark, store, monkeypatch, quer
     assert f", {1 + RATINGS // 50}), REPARTITION_BY_NUM" in plan
 
 
+def test_current_ratings_come_in_small_parts(spark, store, monkeypatch):
+    monkeypatch.setattr(events, "PART_ROWS", 50)
+    current = events.current_ratings(spark.read.parquet(f"{store}/movie_ratings.parquet"))
+    sizes = current.select(F.spark_partition_id().alias("part")).groupBy("part").count()
+    assert sizes.agg(F.max("count")).first()[0] < 150
+
+
 def test_pagerank_settles_in_few_rounds(spark, store, monkeypatch):
     saves = []
 
